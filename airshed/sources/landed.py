@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.schemas import LANDED, LANDED_KEYS
 from airshed.session import ensure_utc
@@ -26,6 +27,12 @@ class Landing:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def is_folder(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
@@ -43,13 +50,13 @@ class Landing:
         """Only the rows of ``tables`` landed strictly before ``cut``."""
         from airshed.functions.times import instant_lit
         return self.with_tables(**{
-            t: self.table(t).where(self.table(t)["fetched_at"] < instant_lit(cut)) for t in tables})
+            t: self.table(t).where(F.col("fetched_at") < instant_lit(cut)) for t in tables})
 
     def landed_from(self, cut, tables=("measurement_records",)) -> "Landing":
         """Only the rows of ``tables`` landed at or after ``cut``."""
         from airshed.functions.times import instant_lit
         return self.with_tables(**{
-            t: self.table(t).where(self.table(t)["fetched_at"] >= instant_lit(cut)) for t in tables})
+            t: self.table(t).where(F.col("fetched_at") >= instant_lit(cut)) for t in tables})
 
     country_catalog = property(lambda self: self.table("country_catalog"))
     monitor_config = property(lambda self: self.table("monitor_config"))

@@ -72,12 +72,18 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Newest committed version, or an empty table of the declared schema."""
-        schema = schema or WAREHOUSE[name]
+        """Newest committed version, or an empty table of the declared schema.
+
+        A table without a declared schema is read with the schema it was written with.
+        """
+        schema = schema or WAREHOUSE.get(name)
         versions = self._versions(name)
         if not versions:
+            if schema is None:
+                raise FileNotFoundError(f"{self.root}/{name} has no committed version")
             return self.empty(schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{versions[-1]}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.root}/{name}/{versions[-1]}")
 
     def write(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Commit ``df`` as the next version of ``name`` and return the committed table.
@@ -85,7 +91,7 @@ class Warehouse:
         The new version is written before it becomes visible, so a table may be
         rewritten from its own current version.
         """
-        schema = schema or WAREHOUSE[name]
+        schema = schema or WAREHOUSE.get(name) or df.schema
         versions = self._versions(name)
         nxt = int(versions[-1][1:]) + 1 if versions else 1
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
