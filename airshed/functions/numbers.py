@@ -73,13 +73,33 @@ def round4_of(x: Column) -> Column:
 
 
 def with_number(df: DataFrame, text_col: str, out: str = "number") -> DataFrame:
-    """Adds ``out``: the stripped text of ``text_col`` read as a finite double."""
-    return df.withColumn(out, number_of(F.col(text_col)))
+    """Adds ``out``: the stripped text of ``text_col`` read as a finite double.
+
+    Built from named intermediate columns, which whole-stage code generation
+    compiles; ``_``-prefixed helpers are dropped.
+    """
+    t, n = f"_{out}_txt", f"_{out}_raw"
+    return (df.withColumn(t, strip_space(F.col(text_col)))
+            .withColumn(n, F.when(F.col(t).rlike(NUMBER_PATTERN), F.col(t).try_cast("double")))
+            .withColumn(out, F.when(~F.isnan(n) & (F.abs(n) < F.lit(float("inf"))), F.col(n)))
+            .drop(t, n))
 
 
 def with_round4(df: DataFrame, x_col: str, out: str) -> DataFrame:
-    """Adds ``out``: ``x_col`` rounded as in ``round4_of``."""
-    return df.withColumn(out, round4_of(F.col(x_col)))
+    """Adds ``out``: ``x_col`` rounded as in ``round4_of``, from named intermediate columns."""
+    x = F.col(x_col)
+    p, c, hi, err, k = (f"_{out}_{s}" for s in ("p", "c", "hi", "err", "k"))
+    half = (F.col(p) - F.floor(p)) == F.lit(0.5)
+    staged = (df.withColumn(p, x * F.lit(_SCALE)).withColumn(c, x * F.lit(_SPLIT))
+              .withColumn(hi, F.col(c) - (F.col(c) - x))
+              .withColumn(err, (F.col(hi) * F.lit(_SCALE) - F.col(p))
+                          + (x - F.col(hi)) * F.lit(_SCALE))
+              .withColumn(k, F.when(half & (F.col(err) > 0), F.ceil(p).cast("double"))
+                          .when(half & (F.col(err) < 0), F.floor(p).cast("double"))
+                          .otherwise(F.rint(p))))
+    ok = (F.abs(x) < F.lit(1.0e7)) & (F.abs(F.col(k)) <= F.lit(MAX_SCALED))
+    value = (F.col(k).cast("long").cast("decimal(18,0)") / F.lit(10000)).cast(VALUE_TYPE)
+    return staged.withColumn(out, F.when(ok, value)).drop(p, c, hi, err, k)
 
 
 def round_half_up(x: Column, places: int) -> Column:

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 # space U+1680, the spaces U+2000-U+200A, line and paragraph separators
 # U+2028-U+2029, narrow no-break space U+202F, medium mathematical space U+205F
 # and the ideographic space U+3000.
-WHITE_SPACE_CLASS = "[ \\t\\n\\x0B\\f\\r\\x1C-\\x1F\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-_STRIP_PATTERN = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+WHITE_SPACE = ("\u0020\u0009\u000a\u000b\u000c\u000d\u001c\u001d\u001e\u001f\u0085\u00a0"
+               "\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; inner spaces stay."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space; inner spaces stay.
+
+    ``btrim`` with a character set is a plain scan, no regular expression.
+    """
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
 def normalize_name(c: Column | str) -> Column:

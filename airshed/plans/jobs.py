@@ -108,8 +108,10 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
     staged = wh.spark.read.schema(STAGED).parquet(batch_path)
     W.batch_high_water(staged).write.parquet(wh.run_path(run, "high_water"))
     high_water = wh.spark.read.schema(HIGH_WATER).parquet(wh.run_path(run, "high_water"))
+    rejects_path = wh.run_path(run, "rejects")
+    rd.rejects.write.parquet(rejects_path)
     wh.mark(run, "staged")
-    wh.quarantine_readings(rd.rejects)
+    wh.quarantine_readings(wh.spark.read.schema(rd.rejects.schema).parquet(rejects_path))
     wh.merge_facts(staged)
     wh.mark(run, "facts_written")
     if stop_after == "facts":

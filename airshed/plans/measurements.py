@@ -36,7 +36,12 @@ def with_checks(records: DataFrame) -> DataFrame:
               .when(F.col("number").isNull(), "bad_value")
               .when(F.col("value_dec").isNull(), "out_of_range")
               .when(F.col("measurement_timestamp").isNull(), "bad_time"))
-    return staged.withColumn("reason", reason)
+    checked = staged.withColumn("reason", reason)
+    # Filters on the checks would be pushed below these projections with every
+    # intermediate column substituted, copying the parsing into the predicate
+    # many times. A generator's output cannot be pushed below, so the checks
+    # are computed once per row and filtered afterwards.
+    return checked.select(F.inline(F.array(F.struct(*checked.columns))))
 
 
 def measurement_rejects(records: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def dimension_step(landing: Landing, state: dict[str, DataFrame],
     commit = commit or (lambda name, df: df)
     config = commit("config_parameter_to_monitor",
                     parameter_table(landing.monitor_config, state["config_parameter_to_monitor"]))
-    match = C.country_match(landing.report_scopes, landing.distinct("country_catalog"))
+    match = commit("request_countries",
+                   C.country_match(landing.report_scopes, landing.distinct("country_catalog")))
     countries = commit("config_country", C.load_countries(match, state["config_country"]))
     scopes = L.scope_keys(match)
     records = landing.distinct("location_records")
@@ -113,7 +114,8 @@ def reading_step(landing: Landing, stations: DataFrame, config: DataFrame,
              else M.key_winners(M.measurement_flatten(readings)))
     keys = sensors.select("station_id", "station_sk", "parameter_id", "parameter_sk").distinct()
     batch = batch.join(keys, ["station_id", "parameter_id"])
-    rejects = M.measurement_rejects(landing.distinct("measurement_records"))
+    # Copies of a rejected row collapse when the quarantine is merged by position.
+    rejects = M.measurement_rejects(landing.measurement_records)
     return Readings(sensors, readings, batch, rejects)
 
 
