@@ -64,6 +64,7 @@ class LoadRun:
     staged: DataFrame
     high_water: DataFrame
     finished: bool
+    changes: dict | None = None
 
 
 def _staged_facts(batch: DataFrame) -> DataFrame:
@@ -89,13 +90,15 @@ def finish_unfinished(wh: Warehouse) -> list[str]:
 
 
 def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
-                      stop_after: str | None = None) -> LoadRun:
+                      stop_after: str | None = None, with_changes: bool = False) -> LoadRun:
     """Load the landed readings of monitored sensors of loaded stations.
 
     Readings behind the stored watermark, or behind a reading landed earlier in
     the same batch, are skipped when ``skip_late``; the last landed reading of
     each fact key wins. Rejected readings go to the reading quarantine.
     ``stop_after='facts'`` stops before the watermark write, as a crash would.
+    ``with_changes`` also counts, before the merge, the batch's new, changed and
+    unchanged keys (against the partitions it touches) and its late readings.
     """
     finish_unfinished(wh)
     stations = wh.read("dim_station")
@@ -108,6 +111,12 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
     staged = wh.spark.read.schema(STAGED).parquet(batch_path)
     W.batch_high_water(staged).write.parquet(wh.run_path(run, "high_water"))
     high_water = wh.spark.read.schema(HIGH_WATER).parquet(wh.run_path(run, "high_water"))
+    changes = None
+    if with_changes:
+        changes = fact_changes(staged, wh.read_touched_facts(staged)).first().asDict()
+        late = (rd.late.dropDuplicates([*M.READING_POSITION, "station_id"]).count()
+                if rd.late is not None else 0)
+        changes["skipped_late"] = late
     rejects_path = wh.run_path(run, "rejects")
     rd.rejects.write.parquet(rejects_path)
     wh.mark(run, "staged")
@@ -115,10 +124,10 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
     wh.merge_facts(staged)
     wh.mark(run, "facts_written")
     if stop_after == "facts":
-        return LoadRun(run, staged, high_water, False)
+        return LoadRun(run, staged, high_water, False, changes)
     wh.write(WATERMARKS, W.advance_watermarks(wh.read(WATERMARKS), high_water))
     wh.mark(run, "done")
-    return LoadRun(run, staged, high_water, True)
+    return LoadRun(run, staged, high_water, True, changes)
 
 
 def fact_changes(staged: DataFrame, stored: DataFrame) -> DataFrame:

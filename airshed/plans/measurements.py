@@ -104,7 +104,8 @@ def key_winners(kept: DataFrame, with_duplicates: bool = False) -> DataFrame:
     payload = F.struct("parameter_id", "unit", "value", "sensor_id", order.alias("o"))
     aggs = [F.max_by(payload, order).alias("_w")]
     if with_duplicates:
-        aggs.append((F.count_distinct(order) - 1).alias("duplicates"))
+        reading = F.struct("sensor_id", "fetched_at", "page", "pos")
+        aggs.append((F.count_distinct(reading) - 1).alias("duplicates"))
     win = kept.groupBy(*FACT_KEY).agg(*aggs)
     cols = [*FACT_KEY, F.col("_w.parameter_id").alias("parameter_id"),
             F.col("_w.value").alias("value"), F.col("_w.unit").alias("unit"),

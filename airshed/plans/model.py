@@ -84,6 +84,7 @@ class Readings:
     readings: DataFrame
     batch: DataFrame
     rejects: DataFrame
+    late: DataFrame | None = None
 
 
 def loaded_sensors(landing: Landing, stations: DataFrame, config: DataFrame) -> DataFrame:
@@ -110,13 +111,18 @@ def reading_step(landing: Landing, stations: DataFrame, config: DataFrame,
     readings = M.monitored_readings(landing.measurement_records, sensors.drop("station_sk",
                                                                              "parameter_sk"))
     stored = watermarks_by_id(watermarks, stations, config) if watermarks is not None else None
-    batch = (M.batch_facts(readings, stored) if skip_late
-             else M.key_winners(M.measurement_flatten(readings)))
+    late = None
+    if skip_late:
+        marked = M.mark_late(M.measurement_flatten(readings), stored)
+        batch = M.key_winners(marked.where(~F.col("late")))
+        late = marked.where(F.col("late"))
+    else:
+        batch = M.key_winners(M.measurement_flatten(readings))
     keys = sensors.select("station_id", "station_sk", "parameter_id", "parameter_sk").distinct()
     batch = batch.join(keys, ["station_id", "parameter_id"])
     # Copies of a rejected row collapse when the quarantine is merged by position.
     rejects = M.measurement_rejects(landing.measurement_records)
-    return Readings(sensors, readings, batch, rejects)
+    return Readings(sensors, readings, batch, rejects, late)
 
 
 @dataclass

@@ -550,19 +550,8 @@ def multi_run_incremental(spark, landing_dir):
     for month in months:
         batch_land = land.with_tables(measurement_records=land.measurement_records.where(
             F.date_format("fetched_at", "yyyy-MM") == month))
-        before = wh.read_facts().select("station_sk", "parameter", "measurement_timestamp",
-                                        "value").checkpoint()
-        stations = wh.read("dim_station")
-        config = wh.read("config_parameter_to_monitor")
-        rd = reading_step(batch_land, stations, config, None)
-        stored = (wh.read(J.WATERMARKS)
-                  .join(stations.select("station_sk", "station_id"), "station_sk")
-                  .join(config.select("parameter_sk", "parameter_id"), "parameter_sk")
-                  .select("station_id", "parameter_id", "last_updated_at"))
-        skipped = M.late_readings(rd.readings, stored).count()
-        run = J.load_measurements(batch_land, wh)
-        ch = J.fact_changes(run.staged, before).first()
-        rows.append((month, ch["inserted"], ch["updated"], ch["unchanged"], skipped))
+        ch = J.load_measurements(batch_land, wh, with_changes=True).changes
+        rows.append((month, ch["inserted"], ch["updated"], ch["unchanged"], ch["skipped_late"]))
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("month", T.StringType()),
                            *[T.StructField(c, T.LongType())

@@ -140,13 +140,25 @@ class Warehouse:
         """Stored facts, with their partition column and landing order."""
         return self.read_partitioned(FACTS, FACT_STORED)
 
+    def read_touched_facts(self, batch: DataFrame) -> DataFrame:
+        """Stored facts of the (pollutant, date) partitions ``batch`` touches."""
+        touched = [tuple(r) for r in batch.select(*FACT_PARTITIONS).distinct().collect()]
+        stored = self.read_facts()
+        cond = F.lit(bool(touched))
+        for i, c in enumerate(FACT_PARTITIONS):
+            cond = cond & F.col(c).isin(sorted({t[i] for t in touched}))
+        return stored.where(cond)
+
     def merge_facts(self, batch: DataFrame) -> int:
         return self.merge_partitioned(FACTS, FACT_STORED, batch, FACT_PARTITIONS, FACT_KEY_SK,
                                       FACT_ORDER)
 
     def quarantine_readings(self, rejects: DataFrame) -> int:
+        """Add rejected readings not yet held; a replay rewrites no partition."""
         batch = rejects.withColumn("landed_date", F.to_date("fetched_at"))
-        return self.merge_partitioned("quarantine_readings", READING_QUARANTINE, batch,
+        held = self.read_partitioned("quarantine_readings", READING_QUARANTINE)
+        new = batch.join(held.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
+        return self.merge_partitioned("quarantine_readings", READING_QUARANTINE, new,
                                       ["landed_date"], QUARANTINE_KEY, None)
 
     # -------------------------------------------------------------- run log
