@@ -63,3 +63,15 @@ def test_stream_sensor_high_water(spark, split_landing):
         F.max(F.when(F.col("reason").isNull(), F.col("measurement_timestamp"))).alias("latest"))
     cols = ["sensor_id", "valid", "rejected", "latest"]
     assert _rows(got, cols) == _rows(exp, cols)
+
+
+def test_stream_exceedance_days_match_batch_report(spark, split_landing):
+    from airshed.plans import reports as R
+    land = Landing(spark, split_landing)
+    wh = tasks.fresh_warehouse(spark, "stream_exceed")
+    J.refresh_dimensions(land, wh)
+    loads.stream_facts(land, wh, on_batch=loads.exceedance_updater(wh), files_per_batch=1)
+    got = loads.exceedance_report(wh.read(loads.EXCEED_DAYS))
+    exp = R.exceedance_days(wh.read_facts(), wh.read("dim_station"), wh.read("dim_locality"))
+    cols = ["locality", "country", "parameter", "unit", "exceedance_days", "day_count"]
+    assert _rows(got, cols) == _rows(exp, cols)
