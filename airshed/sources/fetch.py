@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# The service's page size, attempts per page, and the waits (seconds) between attempts.
 PAGE_SIZE = 200
 ATTEMPTS = 5
 WAITS = (1.0, 2.0, 4.0, 8.0)
