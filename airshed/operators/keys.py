@@ -20,9 +20,10 @@ def assign_surrogate_keys(existing: DataFrame, rows: DataFrame, natural_key: Seq
     """
     natural_key = list(natural_key)
     stored = existing.select(*natural_key, sk_col)
-    top = existing.agg(F.max(sk_col)).first()[0] or 0
+    # The largest stored key, as a scalar subquery evaluated inside the same plan.
+    top = F.coalesce(existing.agg(F.max(sk_col)).scalar(), F.lit(0))
     fresh = rows.select(*natural_key).distinct().join(stored, natural_key, "left_anti")
     numbered = fresh.withColumn(
-        sk_col, (F.lit(top) + F.row_number().over(Window.orderBy(*natural_key))).cast("int"))
+        sk_col, (top + F.row_number().over(Window.orderBy(*natural_key))).cast("int"))
     keys = stored.unionByName(numbered)
     return rows.join(keys, natural_key, "left")
