@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from airshed.llm.tables import by_size, stored, text_or_empty
 
 #: Bytes of text whose documents share one dictionary of words.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 32 << 20
 #: Words that the tokenizer gets at a time.
 WORDS = 20_000
 
@@ -48,8 +48,11 @@ class _Chunk:
         data = text.encode()
         freq = Counter(data.split())
         place = self.words
-        self.index.append(np.fromiter((place.setdefault(w, len(place)) for w in freq), "u4", len(freq)))
-        self.times.append(np.fromiter(freq.values(), "u4", len(freq)))
+        index = np.fromiter((place.setdefault(w, len(place)) for w in freq), "u4", len(freq))
+        # In order, an index is stored as its distance from the one before, which is mostly small.
+        order = np.argsort(index)
+        self.index.append(np.diff(index[order], prepend=np.uint32(0)))
+        self.times.append(np.fromiter(freq.values(), "u4", len(freq))[order])
         self.docs.append(doc_id)
         self.sizes.append(len(data))
         self.n_words.append(len(freq))
@@ -103,19 +106,31 @@ def word_frequencies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFra
     return base.mapInArrow(run, schema)
 
 
-def piece_counts(words: DataFrame, vocabulary: str) -> DataFrame:
-    """Tokens of each distinct word: ``word, pieces``."""
+def piece_counts(listed: DataFrame, vocabulary: str) -> DataFrame:
+    """Tokens of each listed word: ``chunk, length``, a place and a number of tokens in one.
+
+    All places of a word come to one task in a row, so that the word is tokenised once and
+    its length joined to each of them; they are as many as the chunks that hold it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, length = None, 0
         for batch in batches:
             for i in range(0, len(batch), WORDS):
                 part = batch.slice(i, WORDS)
-                texts = [w.decode() for w in part.column("word").to_pylist()]
-                found = _tokenizer(vocabulary).encode_batch_fast(texts, add_special_tokens=False)
+                coded = part.column("word").dictionary_encode()
+                words = coded.dictionary.to_pylist()
+                # The first word may be the one that ended the slice before.
+                new = words[words[0] == last:]
+                found = _tokenizer(vocabulary).encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+                sizes = np.array([length] * (words[0] == last) + [len(x) for x in found], np.int64)
+                last, length = words[-1], sizes[-1]
+                places = part.column("at").to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("word"), pa.array([len(x) for x in found], pa.int64())],
-                    ["word", "pieces"])
+                    [part.column("chunk"), pa.array(places + (sizes[coded.indices.to_numpy()] << 32))],
+                    ["chunk", "length"])
 
-    return words.select("word").distinct().mapInArrow(run, "word binary, pieces long")
+    return (listed.repartition("word").sortWithinPartitions("word")
+            .mapInArrow(run, "chunk long, length long"))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -128,13 +143,9 @@ def count_tokens(docs: DataFrame, vocabulary: str, chunk_bytes: int = CHUNK_BYTE
     """
     chunks = stored(word_frequencies(docs, chunk_bytes), "word_frequencies")
     kind = chunks.schema["doc_id"].dataType.elementType.simpleString()
-    listed = (chunks.select("chunk", F.posexplode("words").alias("at", "word"))
-              .repartition("word"))
-    # A place and a length in one number: fewer than 2 ** 32 words, each of under 2 ** 31 tokens.
-    lengths = (listed.join(piece_counts(listed, vocabulary), "word")
-               .groupBy("chunk")
-               .agg(F.collect_list(F.col("at") + F.shiftleft("pieces", 32))
-                    .alias("lengths")))
+    # Fewer than 2 ** 32 words in a chunk, each of under 2 ** 31 tokens.
+    lengths = (piece_counts(chunks.select("chunk", F.posexplode("words").alias("at", "word")), vocabulary)
+               .groupBy("chunk").agg(F.collect_list("length").alias("lengths")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,13 +153,15 @@ def count_tokens(docs: DataFrame, vocabulary: str, chunk_bytes: int = CHUNK_BYTE
                 packed = np.array(row["lengths"] or [], np.int64)
                 pieces = np.zeros(len(packed), np.int64)
                 pieces[packed & 0xFFFFFFFF] = packed >> 32
-                ends = np.cumsum(row["n_words"])
-                sums = np.concatenate([[0], np.cumsum(pieces[_unpack(row["index"])]
-                                                      * _unpack(row["times"]))])
+                n_words = np.array(row["n_words"], np.int64)
+                ends = np.cumsum(n_words)
+                index = np.concatenate([[0], np.cumsum(_unpack(row["index"]))])
+                index = index[1:] - np.repeat(index[ends - n_words], n_words)
+                sums = np.concatenate([[0], np.cumsum(pieces[index] * _unpack(row["times"]))])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["doc_id"], batch.schema.field("doc_id").type.value_type),
                      pa.array(row["n_bytes"], pa.int64()),
-                     pa.array(sums[ends] - sums[ends - row["n_words"]], pa.int64())],
+                     pa.array(sums[ends] - sums[ends - n_words], pa.int64())],
                     ["doc_id", "n_bytes", "n_tokens"])
 
     return (chunks.drop("words").join(lengths, "chunk", "left")
