@@ -1,7 +1,7 @@
 """One row per key, chosen by an explicit order, as a partial aggregation.
 
 A window with ``row_number`` sorts every group; ``max_by`` over a struct of the
-order columns is a hash aggregate with a map-side partial step instead, so a
+order columns is an aggregate with a map-side partial step instead, so a
 key holding a third of all rows is reduced on the map side before any shuffle.
 """
 

@@ -90,9 +90,3 @@ def insert_if_absent(target: DataFrame, source: DataFrame, key: Sequence[str],
     src = first_per_key(source, key, order) if order else source.dropDuplicates(key)
     new = src.join(target.select(*key), key, "left_anti")
     return target.unionByName(new.select(*target.columns))
-
-
-def inserted_keys(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys an insert-if-absent adds: source keys missing from the target."""
-    key = _on(key)
-    return source.select(*key).distinct().join(target.select(*key), key, "left_anti")

@@ -9,7 +9,6 @@ is finished by the next one.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -74,13 +73,14 @@ def _staged_facts(batch: DataFrame) -> DataFrame:
 def finish_unfinished(wh: Warehouse) -> list[str]:
     """Finish loads that staged a batch but did not advance their watermarks.
 
-    Their facts are merged again, which is idempotent whether or not the
-    earlier merge completed, and then their watermarks are advanced.
+    Their rejects and facts are merged again, which is idempotent whether or not
+    the earlier merges completed, and then their watermarks are advanced.
     """
     done = []
     for run in wh.unfinished_runs():
         staged = wh.spark.read.schema(STAGED).parquet(wh.run_path(run, "batch"))
         hw = wh.spark.read.schema(HIGH_WATER).parquet(wh.run_path(run, "high_water"))
+        wh.quarantine_readings(wh.spark.read.parquet(wh.run_path(run, "rejects")))
         wh.merge_facts(staged)
         wh.mark(run, "facts_written")
         wh.write(WATERMARKS, W.advance_watermarks(wh.read(WATERMARKS), hw))
@@ -96,7 +96,8 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
     Readings behind the stored watermark, or behind a reading landed earlier in
     the same batch, are skipped when ``skip_late``; the last landed reading of
     each fact key wins. Rejected readings go to the reading quarantine.
-    ``stop_after='facts'`` stops before the watermark write, as a crash would.
+    ``stop_after='staged'`` stops before the first merge and ``'facts'`` before the
+    watermark write, as a crash would.
     ``with_changes`` also counts, before the merge, the batch's new, changed and
     unchanged keys (against the partitions it touches) and its late readings.
     """
@@ -120,6 +121,8 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
     rejects_path = wh.run_path(run, "rejects")
     rd.rejects.write.parquet(rejects_path)
     wh.mark(run, "staged")
+    if stop_after == "staged":
+        return LoadRun(run, staged, high_water, False, changes)
     wh.quarantine_readings(wh.spark.read.schema(rd.rejects.schema).parquet(rejects_path))
     wh.merge_facts(staged)
     wh.mark(run, "facts_written")
@@ -216,8 +219,3 @@ REPORT_LINES = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("report", T.IntegerType()),
     T.StructField("found", T.BooleanType()), T.StructField("line", T.StringType()),
 ])
-
-
-def as_of_default(as_of=None):
-    """The report time: the given instant, else now (only outermost callers use the clock)."""
-    return as_of or dt.datetime.now(dt.timezone.utc)

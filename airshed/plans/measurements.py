@@ -29,9 +29,10 @@ def with_checks(records: DataFrame) -> DataFrame:
     (not a finite decimal number), 'out_of_range' (beyond decimal(10,4) once
     rounded) or 'bad_time' (no ISO-8601 instant with seconds and an offset).
     """
+    # Of the nested period only this text is read.
+    records = records.withColumn("_utc", F.col("period.datetimeFrom.utc")).drop("period")
     staged = with_round4(with_number(records, "value", "number"), "number", "value_dec")
-    staged = staged.withColumn("measurement_timestamp",
-                               parse_instant(F.col("period.datetimeFrom.utc")))
+    staged = staged.withColumn("measurement_timestamp", parse_instant(F.col("_utc"))).drop("_utc")
     reason = (F.when(F.col("value").isNull(), "missing_value")
               .when(F.col("number").isNull(), "bad_value")
               .when(F.col("value_dec").isNull(), "out_of_range")
@@ -98,11 +99,11 @@ def key_winners(kept: DataFrame, with_duplicates: bool = False) -> DataFrame:
 
     Exact repeated rows share their landing order, so copies collapse. With
     ``with_duplicates``, ``duplicates`` counts the other distinct readings of
-    the key.
+    the key. Readings that tie in landing order are ordered by sensor.
     """
     order = _landing_order()
     payload = F.struct("parameter_id", "unit", "value", "sensor_id", order.alias("o"))
-    aggs = [F.max_by(payload, order).alias("_w")]
+    aggs = [F.max_by(payload, F.struct(order, "sensor_id")).alias("_w")]
     if with_duplicates:
         reading = F.struct("sensor_id", "fetched_at", "page", "pos")
         aggs.append((F.count_distinct(reading) - 1).alias("duplicates"))
@@ -131,19 +132,5 @@ def late_readings(readings: DataFrame, stored_watermarks: DataFrame | None = Non
         (F.unix_seconds("watermark") - F.unix_seconds("measurement_timestamp")).alias("lag"))
 
 
-def merge_facts(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored facts and a batch merged by landing order: the later landed reading wins.
-
-    Both sides carry ``LANDING_ORDER``, so applying a batch twice, or batches
-    in another order, gives the same table.
-    """
-    cols = [*FACT_KEY, "parameter_id", "value", "unit", "sensor_id", *LANDING_ORDER]
-    both = existing.select(*cols).unionByName(batch.select(*cols))
-    return key_winners(both.select(
-        *FACT_KEY, "parameter_id", "value", "unit", "sensor_id",
-        F.col("landed_at").alias("fetched_at"), F.col("landed_sensor_pos").alias("sensor_pos"),
-        F.col("landed_page").alias("page"), F.col("landed_pos").alias("pos")))
-
-
 def with_fact_date(facts: DataFrame) -> DataFrame:
     return facts.withColumn("measurement_date", utc_date("measurement_timestamp"))

@@ -1,11 +1,9 @@
-"""The warehouse as one set of steps, shared by the lazy plan and the load jobs.
+"""The warehouse as one set of steps, which the load jobs run.
 
 ``dimension_step`` and ``reading_step`` take the stored state (empty tables
 for a first load) and the landed tables, and return the new state as lazy
-DataFrames. ``plan_warehouse`` chains them over empty state: the whole history
-as one lazy plan, which is what a first load writes. The load jobs in
-``airshed.plans.jobs`` run the same steps against stored tables and commit
-each result before the next step reads it.
+DataFrames. The load jobs in ``airshed.plans.jobs`` commit each result before the
+next step reads it.
 """
 
 from __future__ import annotations
@@ -91,13 +89,13 @@ def loaded_sensors(landing: Landing, stations: DataFrame, config: DataFrame) ->
     """Monitored sensors of loaded stations, with station and pollutant keys."""
     sensors = S.monitored_sensors(landing.distinct("location_details"), config)
     return (sensors.join(stations.select("station_id", "station_sk"), "station_id")
-            .join(F.broadcast(config.select("parameter_id", "parameter_sk")), "parameter_id"))
+            .join(config.select("parameter_id", "parameter_sk"), "parameter_id"))
 
 
 def watermarks_by_id(watermarks: DataFrame, stations: DataFrame, config: DataFrame) -> DataFrame:
     """Stored watermarks keyed by station_id and parameter_id."""
     return (watermarks.join(stations.select("station_sk", "station_id"), "station_sk")
-            .join(F.broadcast(config.select("parameter_sk", "parameter_id")), "parameter_sk")
+            .join(config.select("parameter_sk", "parameter_id"), "parameter_sk")
             .select("station_id", "parameter_id", "last_updated_at"))
 
 
@@ -123,31 +121,3 @@ def reading_step(landing: Landing, stations: DataFrame, config: DataFrame,
     # Copies of a rejected row collapse when the quarantine is merged by position.
     rejects = M.measurement_rejects(landing.measurement_records)
     return Readings(sensors, readings, batch, rejects, late)
-
-
-@dataclass
-class WarehouseFrames:
-    """Warehouse tables as DataFrames; ``facts`` are keyed by id and by surrogate key."""
-    dims: Dimensions
-    reading: Readings
-    facts: DataFrame
-    watermarks: DataFrame
-
-    @property
-    def stations(self):
-        return self.dims.stations
-
-    @property
-    def localities(self):
-        return self.dims.localities
-
-
-def plan_warehouse(landing: Landing) -> WarehouseFrames:
-    """The warehouse a first load over all landings builds, as lazy DataFrames."""
-    state = empty_state(landing.spark)
-    dims = dimension_step(landing, state)
-    rd = reading_step(landing, dims.stations, dims.config, None)
-    facts = rd.batch
-    seeded = W.seed_watermarks(dims.stations, dims.config, state["ctrl_parameter_high_watermark"])
-    watermarks = W.advance_watermarks(seeded, W.batch_high_water(facts))
-    return WarehouseFrames(dims, rd, facts, watermarks)

@@ -30,7 +30,7 @@ def monitored_sensors(details: DataFrame, config: DataFrame) -> DataFrame:
         F.col("sensor_id").isNotNull() & (F.col("sensor_id") != 0)
         & F.col("parameter_id").isNotNull())
     kept = entries.join(
-        F.broadcast(config.select("parameter_id", "parameter_name", "unit")),
+        config.select("parameter_id", "parameter_name", "unit"),
         "parameter_id").drop(entries["parameter_name"])
     win = last_per_key(kept, ["station_id", "sensor_id"], ["fetched_at", "idx"])
     return win.select(

@@ -49,8 +49,7 @@ def _count(body: str) -> int:
 
 
 def fetch_request(transport: Callable, path: str, params: dict, page_size: int = PAGE_SIZE,
-                  attempts: int = ATTEMPTS, waits=WAITS, sleep=time.sleep,
-                  max_pages: int | None = None):
+                  attempts: int = ATTEMPTS, waits=WAITS, sleep=time.sleep):
     """All pages of one request as ``(page, status, body)``, or raises the last error."""
     out, page = [], 1
     while True:
@@ -68,7 +67,7 @@ def fetch_request(transport: Callable, path: str, params: dict, page_size: int =
         else:
             raise RuntimeError(f"page {page} of {path} failed: {last}")
         out.append((page, status, body))
-        if _count(body) != page_size or (max_pages and page >= max_pages):
+        if _count(body) != page_size:
             return out
         page += 1
 

@@ -33,6 +33,18 @@ class Landing:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
+    def state(self) -> int:
+        """A number that changes when files of the landed tables come, go or change."""
+        jvm, files = self.spark.sparkContext._jvm, []
+        for name in LANDED:
+            p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            found = fs.listFiles(p, True) if fs.exists(p) else None
+            while found is not None and found.hasNext():
+                f = found.next()
+                files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        return hash(tuple(sorted(files)))
+
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]

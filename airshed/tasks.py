@@ -9,7 +9,6 @@ Defaults follow the reports' conventions (as_of 2025-07-01T00:00:00Z).
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ from airshed.plans.model import loaded_sensors, reading_step
 from airshed.schemas import WAREHOUSE, type_name
 from airshed.session import new_run_dir
 from airshed.sources.landed import Landing
-from airshed.warehouse import Warehouse
+from airshed.warehouse import FACTS, Warehouse
 
 CUT_STATIONS = "2024-07-01T00:00:00Z"
 CUT_READINGS = "2025-01-01T00:00:00Z"
@@ -52,15 +51,23 @@ def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def built_warehouse(spark: SparkSession, landing_dir: str) -> Warehouse:
-    """The warehouse a full refresh builds from ``landing_dir``, built once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(landing_dir))
+    """The warehouse a full refresh builds from ``landing_dir``, built once per state of its files."""
+    land = landing(spark, landing_dir)
+    key = (spark.sparkContext.applicationId, landing_dir, land.state())
     if key not in _BUILT:
         wh = fresh_warehouse(spark, "warehouse")
-        J.warehouse_refresh(landing(spark, landing_dir), wh)
+        J.warehouse_refresh(land, wh)
         _BUILT[key] = wh
     return _BUILT[key]
 
 
+def built_dimensions(spark: SparkSession, landing_dir: str) -> Warehouse:
+    """A warehouse with countries, localities and stations, which reads no readings."""
+    wh = fresh_warehouse(spark, "dimensions")
+    J.refresh_dimensions(landing(spark, landing_dir), wh)
+    return wh
+
+
 def _facts(wh: Warehouse) -> DataFrame:
     return J.facts_by_id(wh)
 
@@ -342,15 +349,15 @@ def surrogate_keys(spark, landing_dir, cut=CUT_STATIONS):
 # ------------------------------------------------------------------ load jobs and warehouse
 
 def load_countries(spark, landing_dir):
-    return built_warehouse(spark, landing_dir).read("config_country")
+    return built_dimensions(spark, landing_dir).read("config_country")
 
 
 def load_localities(spark, landing_dir):
-    return built_warehouse(spark, landing_dir).read("dim_locality")
+    return built_dimensions(spark, landing_dir).read("dim_locality")
 
 
 def load_stations(spark, landing_dir):
-    st = _stations_named(built_warehouse(spark, landing_dir))
+    st = _stations_named(built_dimensions(spark, landing_dir))
     return st.select("station_sk", "station_id", "station_name", "provider_name", "latitude",
                      "longitude", "locality_name")
 
@@ -576,7 +583,9 @@ def warehouse_init(spark, landing_dir):
     land = landing(spark, landing_dir)
     wh = fresh_warehouse(spark, "init")
     for name, schema in WAREHOUSE.items():
-        if not wh.has(name):
+        if name == FACTS:
+            wh.create_partitioned(name)
+        elif not wh.has(name):
             wh.write(name, wh.empty(schema))
     wh.write("config_parameter_to_monitor",
              parameter_table(land.monitor_config, wh.read("config_parameter_to_monitor")))

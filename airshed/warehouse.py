@@ -4,7 +4,7 @@ Parquet has no MERGE, so every keyed write computes the new table and commits
 it as a new version directory; readers take the newest committed version, and
 a reader never sees a half-written table. The fact table and the reading
 quarantine are partitioned by date instead and merged by dynamic partition
-overwrite, rewriting only the partitions a batch touches. A run log records,
+overwrite, rewriting only the partitions a batch changes. A run log records,
 per measurement load, the staged batch and how far the load got, so an
 interrupted load is finished by the next one.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,11 @@ class Warehouse:
     def _touch(self, path: str) -> None:
         self._fs.create(self._Path(path), True).close()
 
+    def _next(self, folder: str, prefix: str) -> int:
+        """One past the largest number of ``folder``'s children that start with ``prefix``."""
+        return 1 + max((int(c[len(prefix):]) for c in self._children(folder)
+                        if c.startswith(prefix) and c[len(prefix):].isdigit()), default=0)
+
     # -------------------------------------------------------------- versioned tables
     def _versions(self, name: str) -> list[str]:
         base = f"{self.root}/{name}"
@@ -92,8 +97,8 @@ class Warehouse:
         rewritten from its own current version.
         """
         schema = schema or WAREHOUSE.get(name) or df.schema
-        versions = self._versions(name)
-        nxt = int(versions[-1][1:]) + 1 if versions else 1
+        # A write that stopped leaves a folder without a commit; its number isn't used again.
+        nxt = self._next(f"{self.root}/{name}", "v")
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         out.write.mode("errorifexists").parquet(f"{self.root}/{name}/v{nxt:06d}")
         return self.read(name, schema)
@@ -105,36 +110,72 @@ class Warehouse:
             return self.empty(schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def create_partitioned(self, name: str) -> None:
+        """An empty partitioned table is a folder without partitions."""
+        self._fs.mkdirs(self._Path(f"{self.root}/{name}"))
+
+    @staticmethod
+    def _in_partitions(batch: DataFrame, partitions: Sequence[str]) -> Column | None:
+        """A condition on exactly the partitions of ``batch``, or None if it is empty.
+
+        They are few (days times pollutants), so they are listed to prune the read.
+        """
+        found: dict[tuple, set] = {}
+        for row in batch.select(*partitions).distinct().collect():
+            found.setdefault(tuple(row)[:-1], set()).add(row[-1])
+        if not found:
+            return None
+        cond = F.lit(False)
+        for head, last in found.items():
+            one = F.col(partitions[-1]).isin(sorted(last))
+            for column, value in zip(partitions, head):
+                one = one & (F.col(column) == F.lit(value))
+            cond = cond | one
+        return cond
+
+    def _apply_merges(self, name: str, schema: T.StructType, partitions: Sequence[str]) -> None:
+        """Put merged partitions in place that a stopped merge left beside the table."""
+        base = f"{self.root}/_merges/{name}"
+        for merge in self._children(base):
+            done = f"{base}/{merge}/_applied"
+            if self._exists(f"{base}/{merge}/data/_SUCCESS") and not self._exists(done):
+                (self.spark.read.schema(schema).parquet(f"{base}/{merge}/data")
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(*partitions).parquet(f"{self.root}/{name}"))
+                self._touch(done)
+
     def merge_partitioned(self, name: str, schema: T.StructType, batch: DataFrame,
                           partitions: Sequence[str], key: Sequence[str],
-                          order: Sequence[str] | None) -> int:
-        """Merge ``batch`` into the partitions it touches; returns how many were touched.
-
-        Rows of a touched partition are re-read, united with the batch and
-        reduced to one row per key (the greatest in ``order``, or any copy when
-        ``order`` is None), then the partitions are overwritten dynamically.
-        The touched partition values are few (days times pollutants), so they
-        are listed on the driver to prune the read.
+                          order: Sequence[str] | None) -> bool:
+        """Merge ``batch`` into the partitions it changes; returns whether there were any.
+
+        Rows already stored are dropped first, so a replay writes nothing. Rows of a
+        changed partition are re-read, united with the batch and reduced to one
+        row per key (the greatest in ``order``, or any copy when ``order`` is None).
+        The merged partitions are written beside the table before they replace the
+        old ones; the next merge repeats a replacement that stopped half-way.
         """
         partitions = list(partitions)
-        touched = [tuple(r) for r in batch.select(*partitions).distinct().collect()]
-        if not touched:
-            return 0
-        stored = self.read_partitioned(name, schema)
-        cond = F.lit(True)
-        for i, c in enumerate(partitions):
-            cond = cond & F.col(c).isin(sorted({t[i] for t in touched}))
-        both = stored.where(cond).unionByName(batch.select(*schema.fieldNames()))
+        self._apply_merges(name, schema, partitions)
+        batch = batch.select(*schema.fieldNames())
+        touched = self._in_partitions(batch, partitions)
+        if touched is None:
+            return False
+        columns = schema.fieldNames()
+        new = batch.subtract(self.read_partitioned(name, schema).where(touched).select(*columns))
+        changed = self._in_partitions(new, partitions)
+        if changed is None:
+            return False
+        both = self.read_partitioned(name, schema).where(changed).unionByName(new)
         merged = (last_per_key(both, list(key), list(order)) if order
                   else both.dropDuplicates(list(key)))
-        merged = merged.select(*schema.fieldNames())
         # Range partitioning keeps each output file to a few date partitions and
         # splits a date with a third of all rows across many tasks.
-        n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        (merged.repartitionByRange(n, *partitions, *key)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partitions).parquet(f"{self.root}/{name}"))
-        return len(touched)
+        base = f"{self.root}/_merges/{name}"
+        (merged.select(*schema.fieldNames()).repartitionByRange(*partitions, *key)
+         .write.parquet(f"{base}/m{self._next(base, 'm'):06d}/data"))
+        self._apply_merges(name, schema, partitions)
+        return True
 
     def read_facts(self) -> DataFrame:
         """Stored facts, with their partition column and landing order."""
@@ -142,18 +183,14 @@ class Warehouse:
 
     def read_touched_facts(self, batch: DataFrame) -> DataFrame:
         """Stored facts of the (pollutant, date) partitions ``batch`` touches."""
-        touched = [tuple(r) for r in batch.select(*FACT_PARTITIONS).distinct().collect()]
-        stored = self.read_facts()
-        cond = F.lit(bool(touched))
-        for i, c in enumerate(FACT_PARTITIONS):
-            cond = cond & F.col(c).isin(sorted({t[i] for t in touched}))
-        return stored.where(cond)
-
-    def merge_facts(self, batch: DataFrame) -> int:
+        touched = self._in_partitions(batch, FACT_PARTITIONS)
+        return self.read_facts().where(F.lit(False) if touched is None else touched)
+
+    def merge_facts(self, batch: DataFrame) -> bool:
         return self.merge_partitioned(FACTS, FACT_STORED, batch, FACT_PARTITIONS, FACT_KEY_SK,
                                       FACT_ORDER)
 
-    def quarantine_readings(self, rejects: DataFrame) -> int:
+    def quarantine_readings(self, rejects: DataFrame) -> bool:
         """Add rejected readings not yet held; a replay rewrites no partition."""
         batch = rejects.withColumn("landed_date", F.to_date("fetched_at"))
         held = self.read_partitioned("quarantine_readings", READING_QUARANTINE)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from airshed import tasks
 from airshed.plans import jobs as J
+from airshed.schemas import FACT_PARTITIONS, FACT_STORED
 from airshed.sources.landed import Landing
+from airshed.warehouse import FACTS, READING_QUARANTINE
 
 
 def _facts(df):
@@ -69,6 +71,73 @@ def test_refresh_status_per_request(spark, small):
 
 
 def test_station_keys_keep_first_run_values(spark, small):
-    keys = tasks.surrogate_keys(spark, small).collect()
-    sks = [r.station_sk for r in keys]
-    assert len(sks) == len(set(sks)) and min(sks) > 0
+    land = Landing(spark, small)
+    wh = tasks.fresh_warehouse(spark, "keys")
+    J.refresh_dimensions(land.landed_before(tasks.CUT_STATIONS, ("location_records",)), wh)
+    first = {r.station_id: r.station_sk for r in wh.read("dim_station").collect()}
+    J.refresh_dimensions(land, wh)
+    second = {r.station_id: r.station_sk for r in wh.read("dim_station").collect()}
+    assert first and len(second) > len(first)
+    assert {k: second[k] for k in first} == first
+    assert len(set(second.values())) == len(second)
+
+
+def _stored(wh):
+    """Everything a load leaves behind, without the run log."""
+    rejects = wh.read_partitioned("quarantine_readings", READING_QUARANTINE)
+    return _facts(wh.read_facts()), _facts(rejects), _facts(wh.read(J.WATERMARKS))
+
+
+@pytest.fixture(scope="module")
+def whole(spark, small):
+    wh = tasks.fresh_warehouse(spark, "whole")
+    J.refresh_dimensions(Landing(spark, small), wh)
+    J.load_measurements(Landing(spark, small), wh)
+    return wh
+
+
+def _fact_files(wh):
+    return sorted(r[0] for r in wh.read_facts().selectExpr("input_file_name()").distinct().collect())
+
+
+def test_replay_leaves_fact_files_alone(spark, small, whole):
+    before = _fact_files(whole)
+    J.load_measurements(Landing(spark, small), whole)
+    assert before and _fact_files(whole) == before
+
+
+def test_load_after_a_stop_equals_an_uninterrupted_one(spark, small, whole):
+    want = _stored(whole)
+    land = Landing(spark, small)
+    wh = tasks.fresh_warehouse(spark, "stopped")
+    # A dimension write that stopped leaves a folder without a commit.
+    wh._fs.mkdirs(wh._Path(f"{wh.root}/dim_station/v000001"))
+    J.refresh_dimensions(land, wh)
+    J.load_measurements(land, wh, stop_after="staged")
+    assert not wh.read_facts().count()
+    J.finish_unfinished(wh)
+    assert want[1] and _stored(wh) == want
+    # A partition that a stopped replacement had already removed comes back.
+    merge = f"{wh.root}/_merges/{FACTS}/m000001"
+    lost = wh._children(f"{wh.root}/{FACTS}")
+    wh._fs.delete(wh._Path(f"{wh.root}/{FACTS}/{next(c for c in lost if '=' in c)}"), True)
+    wh._fs.delete(wh._Path(f"{merge}/_applied"), False)
+    J.load_measurements(land.landed_before("2000-01-01T00:00:00Z"), wh)
+    wh._apply_merges(FACTS, FACT_STORED, FACT_PARTITIONS)
+    assert _stored(wh) == want
+
+
+def test_initialised_warehouse_takes_a_load(spark, small, whole):
+    wh = tasks.fresh_warehouse(spark, "initialised")
+    wh.create_partitioned(FACTS)
+    assert wh.read_facts().count() == 0
+    J.refresh_dimensions(Landing(spark, small), wh)
+    J.load_measurements(Landing(spark, small), wh)
+    assert _stored(wh) == _stored(whole)
+
+
+def test_new_landings_are_seen_in_one_session(spark, scratch):
+    land = Landing(spark, scratch)
+    before = land.state()
+    spark.range(1).write.parquet(land.path("report_scopes"))
+    assert land.state() != before

@@ -81,9 +81,9 @@ def test_insights_lines(spark):
 
 
 def test_exact_mean_rounds_once(spark):
-    # 0.0049999967 as a mean must round to 0.00, not via 0.005 to 0.01.
-    vals = [Decimal("0.0050"), Decimal("0.0050"), Decimal("0.0049")]
-    df = spark.createDataFrame([(1, "pm25", v) for v in vals],
-                               "station_id bigint, parameter string, value decimal(10,4)")
+    # The mean is 0.00499999670: rounded to six places first, it would become 0.01.
+    df = spark.range(30_303).selectExpr(
+        "1L as station_id", "'pm25' as parameter",
+        "cast(if(id = 0, 0.0049, 0.0050) as decimal(10,4)) as value")
     row = R.grouped_mean(df).first()
-    assert row.mean_2dp == 0.0 and abs(row.mean_exact - 0.00496666) < 1e-6
+    assert row.mean_2dp == 0.0 and 0.00499 < row.mean_exact < 0.005
