@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airshed.llm.bpe import codec
 from airshed.llm.tables import mapped, stored, text_or_empty
