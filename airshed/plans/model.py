@@ -19,7 +19,6 @@ from airshed.plans import localities as L
 from airshed.plans import measurements as M
 from airshed.plans import sensors as S
 from airshed.plans import stations as ST
-from airshed.plans import watermarks as W
 from airshed.schemas import WAREHOUSE
 from airshed.sources.landed import Landing
 
