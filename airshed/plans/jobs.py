@@ -21,7 +21,7 @@ from airshed.plans import watermarks as W
 from airshed.plans.model import Dimensions, dimension_step, reading_step
 from airshed.schemas import FACT_STORED, WAREHOUSE
 from airshed.sources.landed import Landing
-from airshed.warehouse import FACT_KEY_SK, Warehouse
+from airshed.warehouse import FACT_KEY_SK, FACT_ORDER, Warehouse
 
 WATERMARKS = "ctrl_parameter_high_watermark"
 
@@ -63,7 +63,8 @@ class LoadRun:
     staged: DataFrame
     high_water: DataFrame
     finished: bool
-    changes: dict | None = None
+    changes: DataFrame | None = None
+    skipped_late: int | None = None
 
 
 def _staged_facts(batch: DataFrame) -> DataFrame:
@@ -98,52 +99,58 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
     each fact key wins. Rejected readings go to the reading quarantine.
     ``stop_after='staged'`` stops before the first merge and ``'facts'`` before the
     watermark write, as a crash would.
-    ``with_changes`` also counts, before the merge, the batch's new, changed and
-    unchanged keys (against the partitions it touches) and its late readings.
+    ``with_changes`` also records, before the merge, what the batch changes per
+    station, pollutant and day (``fact_changes``), and counts its late readings.
     """
     finish_unfinished(wh)
-    stations = wh.read("dim_station")
-    config = wh.read("config_parameter_to_monitor")
-    watermarks = wh.read(WATERMARKS) if skip_late else None
-    rd = reading_step(landing, stations, config, watermarks, skip_late=skip_late)
     run = wh.new_run()
-    batch_path = wh.run_path(run, "batch")
-    _staged_facts(rd.batch).write.parquet(batch_path)
-    staged = wh.spark.read.schema(STAGED).parquet(batch_path)
-    W.batch_high_water(staged).write.parquet(wh.run_path(run, "high_water"))
-    high_water = wh.spark.read.schema(HIGH_WATER).parquet(wh.run_path(run, "high_water"))
-    changes = None
+
+    def stored(part: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(wh.run_path(run, part))
+        return wh.spark.read.schema(df.schema).parquet(wh.run_path(run, part))
+
+    rd = reading_step(landing, wh.read("dim_station"), wh.read("config_parameter_to_monitor"),
+                      wh.read(WATERMARKS) if skip_late else None, skip_late=skip_late,
+                      stage=lambda df: stored("readings", df))
+    staged = stored("batch", _staged_facts(rd.batch))
+    high_water = stored("high_water", W.batch_high_water(staged))
+    rejects = stored("rejects", rd.rejects)
+    changes = late = None
     if with_changes:
-        changes = fact_changes(staged, wh.read_touched_facts(staged)).first().asDict()
+        changes = stored("changes", fact_changes(staged, wh.read_touched_facts(staged)))
         late = (rd.late.dropDuplicates([*M.READING_POSITION, "station_id"]).count()
                 if rd.late is not None else 0)
-        changes["skipped_late"] = late
-    rejects_path = wh.run_path(run, "rejects")
-    rd.rejects.write.parquet(rejects_path)
     wh.mark(run, "staged")
+    # Everything that follows reads the smaller tables above.
+    wh.drop_own(wh.run_path(run, "readings"))
+    result = LoadRun(run, staged, high_water, False, changes, late)
     if stop_after == "staged":
-        return LoadRun(run, staged, high_water, False, changes)
-    wh.quarantine_readings(wh.spark.read.schema(rd.rejects.schema).parquet(rejects_path))
+        return result
+    wh.quarantine_readings(rejects)
     wh.merge_facts(staged)
     wh.mark(run, "facts_written")
     if stop_after == "facts":
-        return LoadRun(run, staged, high_water, False, changes)
+        return result
     wh.write(WATERMARKS, W.advance_watermarks(wh.read(WATERMARKS), high_water))
     wh.mark(run, "done")
-    return LoadRun(run, staged, high_water, True, changes)
+    result.finished = True
+    return result
 
 
 def fact_changes(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Counts of a batch's keys that are new, changed or rewritten unchanged.
+    """Per station, pollutant and day: a batch's new, changed and unchanged facts.
 
-    ``stored`` is the fact table before the batch was merged.
+    ``stored`` is the fact table before the batch is merged. A stored fact that landed
+    after the batch's keeps its value, so it counts as unchanged.
     """
-    old = stored.select(*FACT_KEY_SK, F.col("value").alias("_old"), F.lit(True).alias("_had"))
+    old = stored.select(*FACT_KEY_SK, F.col("value").alias("_old"),
+                        F.struct(*FACT_ORDER).alias("_old_order"))
     j = staged.join(old, FACT_KEY_SK, "left")
-    return j.agg(
-        F.count_if(F.col("_had").isNull()).alias("inserted"),
-        F.count_if(F.col("_had") & (F.col("value") != F.col("_old"))).alias("updated"),
-        F.count_if(F.col("_had") & (F.col("value") == F.col("_old"))).alias("unchanged"))
+    new = F.col("_old").isNull()
+    changed = (F.col("value") != F.col("_old")) & (F.struct(*FACT_ORDER) > F.col("_old_order"))
+    return j.groupBy("station_sk", "parameter", "measurement_date").agg(
+        F.count_if(new).alias("inserted"), F.count_if(~new & changed).alias("updated"),
+        F.count_if(~new & ~changed).alias("unchanged"))
 
 
 def facts_by_id(wh: Warehouse) -> DataFrame:

@@ -45,10 +45,21 @@ def with_checks(records: DataFrame) -> DataFrame:
     return checked.select(F.inline(F.array(F.struct(*checked.columns))))
 
 
+def rejected(checked: DataFrame) -> DataFrame:
+    """The rejects among readings from ``with_checks``, one per landing position given."""
+    return checked.where(F.col("reason").isNotNull()).select(*READING_POSITION, "value", "reason")
+
+
 def measurement_rejects(records: DataFrame) -> DataFrame:
     """Rejected readings with their reason, one per landing position given."""
-    return with_checks(records).where(F.col("reason").isNotNull()).select(
-        *READING_POSITION, "value", "reason")
+    return rejected(with_checks(records))
+
+
+def rejected_or_monitored(checked: DataFrame, sensors: DataFrame) -> DataFrame:
+    """All rejects, and the valid readings of the given sensors: what a load keeps."""
+    s = sensors.select("sensor_id").distinct().withColumn("_monitored", F.lit(True))
+    return (checked.join(s, "sensor_id", "left")
+            .where(F.col("reason").isNotNull() | F.col("_monitored")).drop("_monitored"))
 
 
 def monitored_readings(records: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -60,7 +71,12 @@ def monitored_readings(records: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def measurement_flatten(readings: DataFrame) -> DataFrame:
     """Valid readings as typed candidate facts (from ``monitored_readings``)."""
-    return (with_checks(readings).where(F.col("reason").isNull())
+    return candidate_facts(with_checks(readings))
+
+
+def candidate_facts(checked: DataFrame) -> DataFrame:
+    """The same for monitored readings that are already checked."""
+    return (checked.where(F.col("reason").isNull())
             .select(*READING_POSITION, "station_id", "parameter_id", "parameter", "unit",
                     "sensor_pos", "measurement_timestamp",
                     F.col("value_dec").alias("value")))
@@ -125,7 +141,11 @@ def batch_facts(readings: DataFrame, stored_watermarks: DataFrame | None = None)
 
 def late_readings(readings: DataFrame, stored_watermarks: DataFrame | None = None) -> DataFrame:
     """Distinct valid readings a load skips as late, with the watermark they missed."""
-    marked = mark_late(measurement_flatten(readings), stored_watermarks)
+    return with_lag(mark_late(measurement_flatten(readings), stored_watermarks))
+
+
+def with_lag(marked: DataFrame) -> DataFrame:
+    """Distinct late readings from ``mark_late``, with how far behind they are in seconds."""
     late = marked.where(F.col("late")).dropDuplicates([*READING_POSITION, "station_id"])
     return late.select(
         *READING_POSITION, "station_id", "measurement_timestamp", "watermark",

@@ -78,7 +78,7 @@ def dimension_step(landing: Landing, state: dict[str, DataFrame],
 @dataclass
 class Readings:
     sensors: DataFrame
-    readings: DataFrame
+    valid: DataFrame
     batch: DataFrame
     rejects: DataFrame
     late: DataFrame | None = None
@@ -99,24 +99,25 @@ def watermarks_by_id(watermarks: DataFrame, stations: DataFrame, config: DataFra
 
 
 def reading_step(landing: Landing, stations: DataFrame, config: DataFrame,
-                 watermarks: DataFrame | None, skip_late: bool = True) -> Readings:
+                 watermarks: DataFrame | None, skip_late: bool = True, stage=None) -> Readings:
     """Winning facts of the landed readings, skipping those behind the watermark.
 
     Without ``skip_late`` every valid reading counts (a stream's semantics).
+    ``stage(df) -> df`` stores the checked readings, so that a load scans and parses
+    its landing once; without it the plan stays lazy.
     """
     sensors = loaded_sensors(landing, stations, config)
-    readings = M.monitored_readings(landing.measurement_records, sensors.drop("station_sk",
-                                                                             "parameter_sk"))
-    stored = watermarks_by_id(watermarks, stations, config) if watermarks is not None else None
+    checked = M.with_checks(landing.measurement_records)
+    if stage is not None:
+        checked = stage(M.rejected_or_monitored(checked, sensors))
+    valid = M.candidate_facts(M.monitored_readings(checked, sensors))
     late = None
+    kept = valid
     if skip_late:
-        marked = M.mark_late(M.measurement_flatten(readings), stored)
-        batch = M.key_winners(marked.where(~F.col("late")))
-        late = marked.where(F.col("late"))
-    else:
-        batch = M.key_winners(M.measurement_flatten(readings))
+        stored = watermarks_by_id(watermarks, stations, config) if watermarks is not None else None
+        marked = M.mark_late(valid, stored)
+        kept, late = marked.where(~F.col("late")), marked.where(F.col("late"))
     keys = sensors.select("station_id", "station_sk", "parameter_id", "parameter_sk").distinct()
-    batch = batch.join(keys, ["station_id", "parameter_id"])
+    batch = M.key_winners(kept).join(keys, ["station_id", "parameter_id"])
     # Copies of a rejected row collapse when the quarantine is merged by position.
-    rejects = M.measurement_rejects(landing.measurement_records)
-    return Readings(sensors, readings, batch, rejects, late)
+    return Readings(sensors, valid, batch, M.rejected(checked), late)

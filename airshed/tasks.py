@@ -441,14 +441,16 @@ def _loaded_readings(spark, landing_dir, land: Landing | None = None):
 
 def late_rows_skipped(spark, landing_dir):
     rd = _loaded_readings(spark, landing_dir)
-    return M.late_readings(rd.readings)
+    return M.with_lag(rd.late)
 
 
 def batch_key_dedup(spark, landing_dir, day="2024-07-08"):
     """Readings of one landing day collapsed to the last one per fact key."""
     rd = _loaded_readings(spark, landing_dir)
-    one_day = rd.readings.where(F.to_date("fetched_at") == F.lit(day).cast("date"))
-    win = M.key_winners(M.measurement_flatten(one_day), with_duplicates=True)
+    start = instant_lit(f"{day}T00:00:00Z")
+    one_day = rd.valid.where((F.col("fetched_at") >= start)
+                             & (F.col("fetched_at") < start + F.expr("INTERVAL 1 DAY")))
+    win = M.key_winners(one_day, with_duplicates=True)
     return win.select("station_id", "parameter", "measurement_timestamp", "value", "duplicates")
 
 
@@ -546,24 +548,36 @@ def noop_replay(spark, landing_dir, as_of=R.AS_OF):
     return out.select("table_name", "inserted", "updated", "deleted")
 
 
+def _landing_months(land: Landing) -> list[str]:
+    """First days of the UTC months in which readings landed, in order."""
+    months = land.measurement_records.select(F.date_trunc("month", "fetched_at").alias("m"))
+    return [f"{r.m}" for r in months.distinct().orderBy("m").select(
+        F.date_format("m", "yyyy-MM-dd").alias("m")).collect()]
+
+
+def _month_landing(land: Landing, month: str) -> Landing:
+    """Readings landed in one month, as a range that the scan can skip files by."""
+    start = instant_lit(f"{month}T00:00:00Z")
+    return land.with_tables(measurement_records=land.measurement_records.where(
+        (F.col("fetched_at") >= start)
+        & (F.col("fetched_at") < start + F.expr("INTERVAL 1 MONTH"))))
+
+
 def multi_run_incremental(spark, landing_dir):
     """Replay the landing history as monthly loads; what each inserted, updated and skipped."""
     land = landing(spark, landing_dir)
     wh = fresh_warehouse(spark, "monthly")
     J.refresh_dimensions(land, wh)
-    months = [r[0] for r in land.measurement_records.select(
-        F.date_format("fetched_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
     rows = []
-    for month in months:
-        batch_land = land.with_tables(measurement_records=land.measurement_records.where(
-            F.date_format("fetched_at", "yyyy-MM") == month))
-        ch = J.load_measurements(batch_land, wh, with_changes=True).changes
-        rows.append((month, ch["inserted"], ch["updated"], ch["unchanged"], ch["skipped_late"]))
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("month", T.StringType()),
-                           *[T.StructField(c, T.LongType())
-                             for c in ("inserted", "updated", "unchanged", "skipped_late")]])
-    return wh.write("run_summary", spark.createDataFrame(rows, schema), schema)
+    for month in _landing_months(land):
+        run = J.load_measurements(_month_landing(land, month), wh, with_changes=True)
+        ch = run.changes.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in
+                               ("inserted", "updated", "unchanged")]).first()
+        rows.append((month[:7], *ch, run.skipped_late))
+    schema = ("month string, inserted bigint, updated bigint, unchanged bigint, "
+              "skipped_late bigint")
+    summary = spark.createDataFrame(rows, schema)
+    return wh.write("run_summary", summary, summary.schema)
 
 
 def parameter_config_extend(spark, landing_dir, extra_config: DataFrame):

@@ -59,6 +59,10 @@ class Warehouse:
     def _touch(self, path: str) -> None:
         self._fs.create(self._Path(path), True).close()
 
+    def drop_own(self, path: str) -> None:
+        """Delete an intermediate table that the calling job has itself written."""
+        self._fs.delete(self._Path(path), True)
+
     def _next(self, folder: str, prefix: str) -> int:
         """One past the largest number of ``folder``'s children that start with ``prefix``."""
         return 1 + max((int(c[len(prefix):]) for c in self._children(folder)
