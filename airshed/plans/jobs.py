@@ -117,6 +117,7 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
     rejects = stored("rejects", rd.rejects)
     changes = late = None
     if with_changes:
+        stored("sensors", rd.sensors.select("sensor_id").distinct())
         changes = stored("changes", fact_changes(staged, wh.read_touched_facts(staged)))
         late = (rd.late.dropDuplicates([*M.READING_POSITION, "station_id"]).count()
                 if rd.late is not None else 0)
@@ -153,6 +154,50 @@ def fact_changes(staged: DataFrame, stored: DataFrame) -> DataFrame:
         F.count_if(~new & ~changed).alias("unchanged"))
 
 
+def backfill_late(landing: Landing, wh: Warehouse) -> DataFrame:
+    """Complete the facts with readings that loads skipped as late; returns what that changed.
+
+    Every valid reading competes for its fact key, and the last landed one wins, so a
+    late reading never replaces a value that landed after it. Watermarks stay as they
+    are, and a second backfill changes nothing. The changes are stored before the facts.
+    """
+    finish_unfinished(wh)
+    config = wh.read("config_parameter_to_monitor")
+    complete = reading_step(landing, wh.read("dim_station"), config, None, skip_late=False).batch
+    complete = wh.write("backfill_batch", _staged_facts(complete), STAGED)
+    old = wh.read_touched_facts(complete).select(
+        *FACT_KEY_SK, F.col("value").alias("old_value"), F.struct(*FACT_ORDER).alias("_order"))
+    changed = complete.join(old, FACT_KEY_SK, "left").where(
+        F.col("old_value").isNull()
+        | ((F.col("value") != F.col("old_value")) & (F.struct(*FACT_ORDER) > F.col("_order"))))
+    changes = wh.write("backfill_changes", changed.select(*FACT_KEY_SK, "old_value", "value"))
+    wh.merge_facts(complete)
+    return changes
+
+
+def run_log(wh: Warehouse, runs: DataFrame) -> DataFrame:
+    """Staged facts, changed partitions, rejects and state of the given measurement loads.
+
+    ``runs`` has ``run`` and any columns to carry along. Loads must have been started
+    with ``with_changes``. A load counts as finished once its watermarks are written.
+    """
+    def part(name: str) -> DataFrame:
+        return (wh.spark.read.parquet(*[wh.run_path(r, name) for r in wh.runs()])
+                .withColumn("run", F.regexp_extract(F.input_file_name(), r"/(run\d+)/", 1)))
+
+    changed = F.col("inserted") + F.col("updated") > 0
+    facts = part("changes").groupBy("run").agg(
+        F.sum(F.col("inserted") + F.col("updated") + F.col("unchanged")).alias("staged"),
+        F.count_distinct(F.when(changed, F.struct("parameter", "measurement_date"))).alias("partitions"))
+    rejects = (part("rejects").join(part("sensors"), ["run", "sensor_id"], "left_semi")
+               .select("run", *M.READING_POSITION).distinct()
+               .groupBy("run").agg(F.count("*").alias("rejects")))
+    done = [r for r in wh.runs() if wh.marked(r, "done")]
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("staged", "partitions", "rejects")]
+    return (runs.join(facts, "run", "left").join(rejects, "run", "left")
+            .select(*runs.columns, *counts, F.col("run").isin(done).alias("finished")))
+
+
 def facts_by_id(wh: Warehouse) -> DataFrame:
     """Stored facts with station_id, in the columns reports and audits use."""
     return (wh.read_facts().join(wh.read("dim_station").select("station_sk", "station_id"),

@@ -19,15 +19,17 @@ from airshed.functions.times import day_text, instant_lit, parse_instant
 from airshed.operators import merge as MG
 from airshed.operators.keys import assign_surrogate_keys
 from airshed.operators.latest import first_per_key
-from airshed.operators.quality import orphans, repeated_keys
+from airshed.operators.quality import broken_rules, orphans, repeated_keys
 from airshed.operators.select import select_rows
 from airshed.plans import countries as C
+from airshed.plans import history as H
 from airshed.plans import jobs as J
 from airshed.plans import localities as L
 from airshed.plans import measurements as M
 from airshed.plans import reports as R
 from airshed.plans import sensors as S
 from airshed.plans import stations as ST
+from airshed.plans import summaries as SM
 from airshed.plans import watermarks as W
 from airshed.plans.model import loaded_sensors, reading_step
 from airshed.schemas import WAREHOUSE, type_name
@@ -580,6 +582,78 @@ def multi_run_incremental(spark, landing_dir):
     return wh.write("run_summary", summary, summary.schema)
 
 
+def load_run_log(spark, landing_dir):
+    """Monthly loads, the last of which stops before its watermarks, as operators see them."""
+    land = landing(spark, landing_dir)
+    wh = fresh_warehouse(spark, "run_log")
+    J.refresh_dimensions(land, wh)
+    months, rows = _landing_months(land), []
+    for month in months:
+        run = J.load_measurements(_month_landing(land, month), wh, with_changes=True,
+                                  stop_after="facts" if month == months[-1] else None)
+        rows.append((month[:7], run.run))
+    log = J.run_log(wh, spark.createDataFrame(rows, "month string, run string"))
+    return wh.write("load_run_log", log.drop("run"))
+
+
+def late_backfill(spark, landing_dir):
+    """A full load, then its late readings; every fact they add or change."""
+    land = landing(spark, landing_dir)
+    wh = fresh_warehouse(spark, "late_backfill")
+    J.refresh_dimensions(land, wh)
+    J.load_measurements(land, wh)
+    stations = wh.read("dim_station").select("station_sk", "station_id")
+    return J.backfill_late(land, wh).join(stations, "station_sk").select(
+        "station_id", "parameter", "measurement_timestamp", "old_value", "value")
+
+
+def daily_summary_refresh(spark, landing_dir, cut=CUT_READINGS):
+    """Daily summaries after two loads, the second refreshing only the days it changed."""
+    land = landing(spark, landing_dir)
+    wh = fresh_warehouse(spark, "daily_summary")
+    J.refresh_dimensions(land, wh)
+    for refresh, part in enumerate([land.landed_before(cut), land.landed_from(cut)]):
+        run = J.load_measurements(part, wh, with_changes=True)
+        SM.refresh_summaries(wh, run.changes, refresh)
+    stations = wh.read("dim_station").select("station_sk", "station_id")
+    return SM.stored_summaries(wh).join(stations, "station_sk").select(
+        "station_id", "parameter", F.col("measurement_date").alias("day"), "readings", "hours",
+        "mean_value", "min_value", "max_value", (F.col("refresh") > 0).alias("refreshed"))
+
+
+def load_reconciliation(spark, landing_dir):
+    """Every landed reading per landing month and outcome, from loaded to not monitored."""
+    land = landing(spark, landing_dir)
+    wh = built_dimensions(spark, landing_dir)
+    config = wh.read("config_parameter_to_monitor")
+    checked = wh.write("checked_readings", M.with_checks(land.measurement_records))
+    return H.reading_outcomes(checked, S.monitored_sensors(land.distinct("location_details"), config),
+                              loaded_sensors(land, wh.read("dim_station"), config))
+
+
+def reading_gaps(spark, landing_dir, as_of=R.AS_OF, hours=2):
+    """Stretches in which a loaded station reported nothing for a pollutant."""
+    return H.reading_gaps(_facts(built_warehouse(spark, landing_dir)), as_of, hours)
+
+
+def quarantine_summary(spark, landing_dir):
+    """Rejected readings and station records per reason and landing day."""
+    land = landing(spark, landing_dir)
+    readings = M.with_checks(land.distinct("measurement_records")).select(
+        "fetched_at", F.array_compact(F.array("reason")).alias("reasons"))
+    stations = ST.station_flatten(land.distinct("location_records")).withColumn(
+        "reasons", broken_rules(ST.station_rules()))
+    return H.reasons_per_day("readings", readings).unionByName(
+        H.reasons_per_day("stations", stations))
+
+
+def request_rejects(spark, landing_dir):
+    """Requests that the warehouse can't hold, with every reason, written to quarantine."""
+    land = landing(spark, landing_dir)
+    out = H.request_rejects(C.country_match(land.report_scopes, land.distinct("country_catalog")))
+    return fresh_warehouse(spark, "request_quarantine").write("quarantine_requests", out)
+
+
 def parameter_config_extend(spark, landing_dir, extra_config: DataFrame):
     """Refresh, add configuration rows, refresh again; the new pollutants' facts."""
     land = landing(spark, landing_dir)
