@@ -83,15 +83,15 @@ def fetch_pages(requests: DataFrame, transport: Callable, page_size: int = PAGE_
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for rid, path, params in zip(batch["request_id"], batch["path"], batch["params"]):
                 try:
                     pages = fetch_request(transport, path, json.loads(params or "{}"),
                                           page_size, attempts, waits, sleep)
-                    rows.extend((rid, path, p, s, b, None) for p, s, b in pages)
+                    rows = [(rid, path, p, s, b, None) for p, s, b in pages]
                 except Exception as exc:
-                    rows.append((rid, path, None, None, None, str(exc)))
-            yield pd.DataFrame(rows, columns=PAGES.fieldNames())
+                    rows = [(rid, path, None, None, None, str(exc))]
+                # One request at a time, so that a task holds the pages of one only.
+                yield pd.DataFrame(rows, columns=PAGES.fieldNames())
 
     if parallelism:
         requests = requests.repartition(parallelism)
