@@ -1,15 +1,17 @@
 -- with: _warehouse
-SELECT 'readings' AS source, CAST(c.fetched_at AS DATE) AS day, reason, count(*) AS rejected,
-       (SELECT count(*) FROM readings r WHERE CAST(r.fetched_at AS DATE) = CAST(c.fetched_at AS DATE)) AS landed
-FROM checked c WHERE reason IS NOT NULL GROUP BY ALL
-UNION ALL
-SELECT 'stations', CAST(b.fetched_at AS DATE) AS day, reason, count(*),
-       (SELECT count(*) FROM recs r WHERE CAST(r.fetched_at AS DATE) = CAST(b.fetched_at AS DATE))
-FROM (
-  SELECT fetched_at, 'null_station_id' AS reason FROM flat WHERE station_id IS NULL
-  UNION ALL SELECT fetched_at, 'null_name' FROM flat WHERE station_name IS NULL
-  UNION ALL SELECT fetched_at, 'name_too_long' FROM flat WHERE length(station_name) > 300
-  UNION ALL SELECT fetched_at, 'provider_too_long' FROM flat WHERE length(provider_name) > 200
-  UNION ALL SELECT fetched_at, 'latitude_out_of_range' FROM flat WHERE latitude < -90 OR latitude > 90
-  UNION ALL SELECT fetched_at, 'longitude_out_of_range' FROM flat WHERE longitude < -180 OR longitude > 180) b
-GROUP BY ALL
+, rejects AS (
+  SELECT 'readings' AS source, CAST(fetched_at AS DATE) AS day, reason FROM checked WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'stations', CAST(fetched_at AS DATE), unnest([
+      CASE WHEN station_id IS NULL THEN 'null_station_id' END,
+      CASE WHEN station_name IS NULL THEN 'null_name' END,
+      CASE WHEN length(station_name) > 300 THEN 'name_too_long' END,
+      CASE WHEN length(provider_name) > 200 THEN 'provider_too_long' END,
+      CASE WHEN latitude < -90 OR latitude > 90 THEN 'latitude_out_of_range' END,
+      CASE WHEN longitude < -180 OR longitude > 180 THEN 'longitude_out_of_range' END]) FROM flat),
+landed AS (
+  SELECT 'readings' AS source, CAST(fetched_at AS DATE) AS day, count(*) AS landed FROM readings GROUP BY ALL
+  UNION ALL
+  SELECT 'stations', CAST(fetched_at AS DATE), count(*) FROM recs GROUP BY ALL)
+SELECT source, day, reason, count(*) AS rejected, any_value(landed) AS landed
+FROM rejects JOIN landed USING (source, day) WHERE reason IS NOT NULL GROUP BY source, day, reason
