@@ -91,7 +91,8 @@ def finish_unfinished(wh: Warehouse) -> list[str]:
 
 
 def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
-                      stop_after: str | None = None, with_changes: bool = False) -> LoadRun:
+                      stop_after: str | None = None, with_changes: bool = False,
+                      windows: DataFrame | None = None) -> LoadRun:
     """Load the landed readings of monitored sensors of loaded stations.
 
     Readings behind the stored watermark, or behind a reading landed earlier in
@@ -101,6 +102,7 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
     watermark write, as a crash would.
     ``with_changes`` also records, before the merge, what the batch changes per
     station, pollutant and day (``fact_changes``), and counts its late readings.
+    With ``windows`` (see ``in_windows``) only readings inside their sensor's range load.
     """
     finish_unfinished(wh)
     run = wh.new_run()
@@ -111,7 +113,7 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
 
     rd = reading_step(landing, wh.read("dim_station"), wh.read("config_parameter_to_monitor"),
                       wh.read(WATERMARKS) if skip_late else None, skip_late=skip_late,
-                      stage=lambda df: stored("readings", df))
+                      stage=lambda df: stored("readings", df), windows=windows)
     staged = stored("batch", _staged_facts(rd.batch))
     high_water = stored("high_water", W.batch_high_water(staged))
     rejects = stored("rejects", rd.rejects)

@@ -19,6 +19,7 @@ from airshed.plans import localities as L
 from airshed.plans import measurements as M
 from airshed.plans import sensors as S
 from airshed.plans import stations as ST
+from airshed.plans import watermarks as W
 from airshed.schemas import WAREHOUSE
 from airshed.sources.landed import Landing
 
@@ -99,18 +100,22 @@ def watermarks_by_id(watermarks: DataFrame, stations: DataFrame, config: DataFra
 
 
 def reading_step(landing: Landing, stations: DataFrame, config: DataFrame,
-                 watermarks: DataFrame | None, skip_late: bool = True, stage=None) -> Readings:
+                 watermarks: DataFrame | None, skip_late: bool = True, stage=None,
+                 windows: DataFrame | None = None) -> Readings:
     """Winning facts of the landed readings, skipping those behind the watermark.
 
     Without ``skip_late`` every valid reading counts (a stream's semantics).
     ``stage(df) -> df`` stores the checked readings, so that a load scans and parses
-    its landing once; without it the plan stays lazy.
+    its landing once; without it the plan stays lazy. ``windows`` limits each sensor's
+    readings to its requested range.
     """
     sensors = loaded_sensors(landing, stations, config)
     checked = M.with_checks(landing.measurement_records)
     if stage is not None:
         checked = stage(M.rejected_or_monitored(checked, sensors))
     valid = M.candidate_facts(M.monitored_readings(checked, sensors))
+    if windows is not None:
+        valid = W.in_windows(valid, windows)
     late = None
     kept = valid
     if skip_late:

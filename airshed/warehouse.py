@@ -211,6 +211,11 @@ class Warehouse:
         nxt = int(runs[-1][3:]) + 1 if runs else 1
         return f"run{nxt:06d}"
 
+    def new_fetch(self) -> str:
+        """An unused folder for the responses of one fetch."""
+        base = f"{self.root}/_fetches"
+        return f"{base}/fetch{self._next(base, 'fetch'):06d}"
+
     def run_path(self, run: str, part: str = "") -> str:
         return f"{self.root}/_runs/{run}" + (f"/{part}" if part else "")
 
