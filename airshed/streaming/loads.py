@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airshed.plans import jobs as J
 from airshed.plans import measurements as M
 from airshed.plans import reports as R
-from airshed.schemas import LANDED, LANDED_KEYS
+from airshed.schemas import LANDED
 from airshed.sources.landed import Landing
 from airshed.warehouse import Warehouse
 
@@ -96,35 +97,68 @@ def exceedance_report(days: DataFrame) -> DataFrame:
         .alias("exceedance_days"), F.count("*").alias("day_count"))
 
 
-def stream_quarantine(landing: Landing, out_dir: str, files_per_batch: int | None = None
+def _merge_each(landing: Landing, prepare, merge, checkpoint: str,
+                files_per_batch: int | None) -> None:
+    """Merge what ``prepare`` makes of each micro-batch, which is computed once.
+
+    Copies of a reading share its landing day, so merging into partitions by landing day
+    drops them in whatever batch they arrive, and the stream itself keeps no state.
+    """
+    def run(batch: DataFrame, epoch: int) -> None:
+        ready = prepare(batch).persist()
+        merge(ready)
+        ready.unpersist()
+
+    _run(reading_stream(landing, files_per_batch).writeStream.foreachBatch(run), checkpoint)
+
+
+def stream_quarantine(landing: Landing, wh: Warehouse, files_per_batch: int | None = None
                       ) -> DataFrame:
-    """Append rejected readings, each once, to a Parquet quarantine as they land."""
-    rejects = (M.with_checks(reading_stream(landing, files_per_batch))
-               .where(F.col("reason").isNotNull())
-               .select(*M.READING_POSITION, "value", "reason")
-               .dropDuplicates(LANDED_KEYS["measurement_records"]))
-    _run(rejects.writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
-         .outputMode("append"), f"{out_dir}/_checkpoints/quarantine")
-    return landing.spark.read.parquet(f"{out_dir}/quarantine")
+    """Quarantine rejected readings, each once, as they land."""
+    _merge_each(landing, M.measurement_rejects, wh.quarantine_readings,
+                f"{wh.root}/_checkpoints/quarantine", files_per_batch)
+    return wh.read_quarantine().drop("landed_date")
+
+
+COUNTED = T.StructType([
+    T.StructField("sensor_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("page", T.IntegerType()), T.StructField("pos", T.IntegerType()),
+    T.StructField("instant", T.TimestampType()), T.StructField("accepted", T.BooleanType()),
+    T.StructField("landed_date", T.DateType()),
+])
+SENSOR_DAYS = T.StructType([
+    T.StructField("sensor_id", T.LongType()), T.StructField("valid", T.LongType()),
+    T.StructField("rejected", T.LongType()), T.StructField("latest", T.TimestampType()),
+    T.StructField("landed_date", T.DateType()),
+])
 
 
 def stream_sensor_high_water(landing: Landing, wh: Warehouse,
                              files_per_batch: int | None = None) -> DataFrame:
     """Per sensor: valid and rejected distinct rows and the latest valid instant.
 
-    Copies are dropped with streaming state keyed by landing position, so a
-    copy arriving in a later batch, or after a restart, is not counted twice.
+    A batch counts only its own landing days anew. Their counts never shrink, so of two
+    rows of one sensor and day the greater is the current one.
     """
-    checked = (M.with_checks(reading_stream(landing, files_per_batch))
-               .dropDuplicates(LANDED_KEYS["measurement_records"]))
-    valid = F.col("reason").isNull()
-    per_sensor = checked.groupBy("sensor_id").agg(
-        F.count_if(valid).alias("valid"), F.count_if(~valid).alias("rejected"),
-        F.max(F.when(valid, F.col("measurement_timestamp"))).alias("latest"))
-
-    def snapshot(batch: DataFrame, epoch: int) -> None:
-        wh.write("sensor_high_water", batch, batch.schema)
-
-    _run(per_sensor.writeStream.outputMode("complete").foreachBatch(snapshot),
-         f"{wh.root}/_checkpoints/sensor_high_water")
-    return wh.read("sensor_high_water", per_sensor.schema)
+    day = ["landed_date"]
+
+    def counted(batch: DataFrame) -> DataFrame:
+        accepted = F.col("reason").isNull()
+        return M.with_checks(batch).select(
+            *M.READING_POSITION, F.when(accepted, F.col("measurement_timestamp")).alias("instant"),
+            accepted.alias("accepted"), F.to_date("fetched_at").alias("landed_date"))
+
+    def merge(batch: DataFrame) -> None:
+        wh.merge_partitioned("counted_readings", COUNTED, batch, day, M.READING_POSITION, None)
+        days = wh.read_touched("counted_readings", COUNTED, batch, day).groupBy(
+            "sensor_id", "landed_date").agg(
+            F.count_if("accepted").alias("valid"), F.count_if(~F.col("accepted")).alias("rejected"),
+            F.max("instant").alias("latest"))
+        wh.merge_partitioned("sensor_days", SENSOR_DAYS, days, day, ["sensor_id", "landed_date"],
+                             ["valid", "rejected"])
+
+    _merge_each(landing, counted, merge, f"{wh.root}/_checkpoints/sensor_high_water",
+                files_per_batch)
+    return wh.read_partitioned("sensor_days", SENSOR_DAYS).groupBy("sensor_id").agg(
+        F.sum("valid").alias("valid"), F.sum("rejected").alias("rejected"),
+        F.max("latest").alias("latest"))

@@ -803,10 +803,9 @@ def stream_pm25_exceedance_days(spark, landing_dir, files_per_batch=None):
 
 
 def stream_rejects_quarantine(spark, landing_dir, files_per_batch=None):
-    from airshed.session import new_run_dir
     from airshed.streaming import loads
     return loads.stream_quarantine(landing(spark, landing_dir),
-                                   new_run_dir(spark, "stream_quarantine"), files_per_batch)
+                                   fresh_warehouse(spark, "stream_quarantine"), files_per_batch)
 
 
 def stream_sensor_high_water(spark, landing_dir, files_per_batch=None):

@@ -185,10 +185,14 @@ class Warehouse:
         """Stored facts, with their partition column and landing order."""
         return self.read_partitioned(FACTS, FACT_STORED)
 
+    def read_touched(self, name: str, schema: T.StructType, batch: DataFrame,
+                     partitions: Sequence[str]) -> DataFrame:
+        """Stored rows of the partitions that ``batch`` touches."""
+        touched = self._in_partitions(batch, partitions)
+        return self.read_partitioned(name, schema).where(F.lit(False) if touched is None else touched)
+
     def read_touched_facts(self, batch: DataFrame) -> DataFrame:
-        """Stored facts of the (pollutant, date) partitions ``batch`` touches."""
-        touched = self._in_partitions(batch, FACT_PARTITIONS)
-        return self.read_facts().where(F.lit(False) if touched is None else touched)
+        return self.read_touched(FACTS, FACT_STORED, batch, FACT_PARTITIONS)
 
     def merge_facts(self, batch: DataFrame) -> bool:
         return self.merge_partitioned(FACTS, FACT_STORED, batch, FACT_PARTITIONS, FACT_KEY_SK,
@@ -196,12 +200,13 @@ class Warehouse:
 
     def quarantine_readings(self, rejects: DataFrame) -> bool:
         """Add rejected readings not yet held; a replay rewrites no partition."""
-        batch = rejects.withColumn("landed_date", F.to_date("fetched_at"))
-        held = self.read_partitioned("quarantine_readings", READING_QUARANTINE)
-        new = batch.join(held.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
-        return self.merge_partitioned("quarantine_readings", READING_QUARANTINE, new,
+        return self.merge_partitioned("quarantine_readings", READING_QUARANTINE,
+                                      rejects.withColumn("landed_date", F.to_date("fetched_at")),
                                       ["landed_date"], QUARANTINE_KEY, None)
 
+    def read_quarantine(self) -> DataFrame:
+        return self.read_partitioned("quarantine_readings", READING_QUARANTINE)
+
     # -------------------------------------------------------------- run log
     def runs(self) -> list[str]:
         return [r for r in self._children(f"{self.root}/_runs") if r.startswith("run")]

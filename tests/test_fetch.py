@@ -2,7 +2,12 @@
 
 import json
 
+from airshed import tasks
+from airshed.plans import fetching
+from airshed.plans import jobs as J
+from airshed.schemas import LANDED
 from airshed.sources.fetch import fetch_pages, fetch_request, pages_needed
+from airshed.sources.landed import Landing
 
 
 def service(total, fail_page=None, failures=0):
@@ -35,3 +40,53 @@ def test_retries_then_gives_up_all_or_nothing(spark):
     req = spark.createDataFrame([("r1", "/x", "{}")], "request_id string, path string, params string")
     rows = fetch_pages(req, transport, sleep=lambda s: None).collect()
     assert len(rows) == 1 and rows[0].error and rows[0].body is None
+
+
+def _air_service(broken=()):
+    """A made-up service: one station with two pm25 sensors, each with a reading an hour."""
+    def transport(path, params):
+        if path in broken:
+            return 500, ""
+        if path == "/v3/countries":
+            results = [{"id": 7, "code": "XA", "name": "Examplia"}, {"id": 8, "code": "XB", "name": "Elsewhere"}]
+        elif path == "/v3/locations":
+            assert params["countries_id"] == 7  # only requested countries are asked for
+            results = [{"id": 70, "name": "Harbour", "locality": "Sample Town"},
+                       {"id": 71, "name": "Hill", "locality": "Other Town"}]
+        elif path == "/v3/locations/70":
+            pm25 = {"id": 2, "name": "pm25", "units": "µg/m³"}
+            results = [{"id": 70, "sensors": [{"id": 701, "parameter": pm25}, {"id": 702, "parameter": pm25}]}]
+        else:
+            sensor = int(path.split("/")[3])
+            first, last = params["datetime_from"][:13], params["datetime_to"][:13]
+            hours = [f"2025-06-{d:02d}T{h:02d}" for d in range(1, 31) for h in range(24)]
+            results = [{"value": "oops" if h.endswith("T05") else sensor - 700,
+                        "period": {"datetimeFrom": {"utc": f"{h}:00:00Z"}}}
+                       for h in hours if first <= h <= last and (sensor == 701 or h.endswith("T12"))]
+        start = (params["page"] - 1) * params["limit"]
+        return 200, json.dumps({"results": results[start:start + params["limit"]]})
+    return transport
+
+
+def _run(land, wh, as_of, **service):
+    fetching.fetch_and_load(land, wh, _air_service(**service), as_of, parallelism=2,
+                            sleep=lambda s: None)
+    return {r.measurement_timestamp.strftime("%dT%H"): float(r.value) for r in J.facts_by_id(wh).collect()}
+
+
+def test_fetches_from_the_watermark_and_loads(spark):
+    land = Landing(spark, "unused", report_scopes=spark.createDataFrame(
+        [(1, None, " EXAMPLIA", "sample town"), (2, None, "Nowhere", "x")], LANDED["report_scopes"]),
+        monitor_config=spark.createDataFrame([(2, "pm25", "µg/m³")], LANDED["monitor_config"]))
+    wh = tasks.fresh_warehouse(spark, "fetch")
+    first = _run(land, wh, "2025-06-10T00:00:00Z")
+    # Seven days back, both ends included; 05:00 is rejected each day, and at noon the later sensor wins.
+    assert len(first) == 7 * 23 + 1 and min(first) == "03T00" and max(first) == "10T00"
+    assert first["04T12"] == 2 and first["04T13"] == 1
+    assert wh.read_quarantine().count() == 7
+    # While one of the two sensors fails, neither loads, so that the watermark passes nothing.
+    broken = ["/v3/sensors/702/measurements"]
+    assert _run(land, wh, "2025-06-20T00:00:00Z", broken=broken) == first
+    # The next run starts at the watermark, however old, over more than one page.
+    last = _run(land, wh, "2025-06-21T00:00:00Z")
+    assert len(last) == 18 * 23 + 1 and last["15T12"] == 2

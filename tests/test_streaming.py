@@ -45,9 +45,9 @@ def test_stream_load_counts_late_readings_and_survives_restart(spark, split_land
     assert first == _rows(rd.batch, tasks.FACT_COLUMNS)
 
 
-def test_stream_quarantine_equals_batch_rejects(spark, split_landing, scratch):
+def test_stream_quarantine_equals_batch_rejects(spark, split_landing):
     land = Landing(spark, split_landing)
-    got = loads.stream_quarantine(land, scratch, files_per_batch=1)
+    got = loads.stream_quarantine(land, tasks.fresh_warehouse(spark, "rejects"), files_per_batch=1)
     cols = ["sensor_id", "fetched_at", "page", "pos", "value", "reason"]
     exp = M.measurement_rejects(land.distinct("measurement_records"))
     assert _rows(got, cols) == _rows(exp, cols)
