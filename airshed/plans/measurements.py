@@ -133,17 +133,6 @@ def key_winners(kept: DataFrame, with_duplicates: bool = False) -> DataFrame:
     return win.select(*cols)
 
 
-def batch_facts(readings: DataFrame, stored_watermarks: DataFrame | None = None) -> DataFrame:
-    """Winning facts of one batch of monitored readings (late readings skipped)."""
-    marked = mark_late(measurement_flatten(readings), stored_watermarks)
-    return key_winners(marked.where(~F.col("late")))
-
-
-def late_readings(readings: DataFrame, stored_watermarks: DataFrame | None = None) -> DataFrame:
-    """Distinct valid readings a load skips as late, with the watermark they missed."""
-    return with_lag(mark_late(measurement_flatten(readings), stored_watermarks))
-
-
 def with_lag(marked: DataFrame) -> DataFrame:
     """Distinct late readings from ``mark_late``, with how far behind they are in seconds."""
     late = marked.where(F.col("late")).dropDuplicates([*READING_POSITION, "station_id"])

@@ -20,14 +20,9 @@ from airshed.plans import measurements as M
 from airshed.plans import sensors as S
 from airshed.plans import stations as ST
 from airshed.plans import watermarks as W
-from airshed.schemas import WAREHOUSE
 from airshed.sources.landed import Landing
 
 
-def empty_state(spark) -> dict[str, DataFrame]:
-    return {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE.items()}
-
-
 def parameter_table(config: DataFrame, existing: DataFrame) -> DataFrame:
     """Configured pollutants with stable keys; a new configuration row is added."""
     cfg = config.dropDuplicates(["parameter_id"])

@@ -186,17 +186,17 @@ def first_row(facts: DataFrame) -> DataFrame:
     return g.select("station_id", "parameter", "_r.measurement_timestamp", "_r.value", "_r.unit")
 
 
-def scope_filter(joined: DataFrame, scopes: DataFrame) -> DataFrame:
+def scope_filter(joined: DataFrame, scopes: DataFrame, slices: int = 32) -> DataFrame:
     """Facts of each request's locality and country, compared without case.
 
-    Requests are reduced to distinct match keys before the join, then fanned
-    back out, so many requests for one locality do not multiply the fact scan.
+    One locality may hold a third of the facts and of the requests. Its facts are spread
+    over ``slices``, and each of the far fewer requests is copied to every slice.
     """
     req = scopes.select("request_id", normalize_name("locality").alias("_loc"),
                         normalize_name("country").alias("_cty")).where(F.col("_loc").isNotNull())
-    keys = req.select("_loc", "_cty").distinct()
+    req = req.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     f = (joined.withColumn("_loc", F.lower("locality_name"))
          .withColumn("_cty", F.lower("country_name"))
-         .join(keys, ["_loc", "_cty"], "left_semi"))
-    return f.join(req, ["_loc", "_cty"]).select(
+         .withColumn("_slice", F.pmod(F.hash("station_id", "measurement_timestamp"), F.lit(slices))))
+    return f.join(req, ["_loc", "_cty", "_slice"]).select(
         "request_id", "station_id", "parameter", "measurement_timestamp", "value")

@@ -144,7 +144,9 @@ def name_normalize(spark, landing_dir):
 
 
 def measurement_rejects(spark, landing_dir):
-    return M.measurement_rejects(landing(spark, landing_dir).distinct("measurement_records"))
+    """Rejected readings with their reason; copies are dropped among the few that fail."""
+    rejects = M.measurement_rejects(landing(spark, landing_dir).measurement_records)
+    return rejects.dropDuplicates(M.READING_POSITION)
 
 
 def monitored_sensors(spark, landing_dir):
@@ -153,21 +155,23 @@ def monitored_sensors(spark, landing_dir):
         "sensor_pos")
 
 
-def _all_monitored_readings(land: Landing) -> DataFrame:
+def _all_candidates(land: Landing) -> DataFrame:
+    """Valid readings of every monitored sensor; copies are dropped once they are narrow."""
     sensors = S.monitored_sensors(land.distinct("location_details"), land.monitor_config)
-    return M.monitored_readings(land.distinct("measurement_records"), sensors)
+    flat = M.measurement_flatten(M.monitored_readings(land.measurement_records, sensors))
+    return flat.dropDuplicates([*M.READING_POSITION, "station_id"])
 
 
 def measurement_flatten(spark, landing_dir):
     """Valid readings of every monitored sensor as typed candidate facts."""
-    flat = M.measurement_flatten(_all_monitored_readings(landing(spark, landing_dir)))
-    return flat.select("sensor_id", "fetched_at", "page", "pos", "station_id", "parameter",
-                       "unit", "measurement_timestamp", "value")
+    return _all_candidates(landing(spark, landing_dir)).select(
+        "sensor_id", "fetched_at", "page", "pos", "station_id", "parameter", "unit",
+        "measurement_timestamp", "value")
 
 
 def approx_distinct_sensors_per_day(spark, landing_dir):
     """Approximate distinct reporting sensors per pollutant and UTC day (2% standard error)."""
-    flat = M.measurement_flatten(_all_monitored_readings(landing(spark, landing_dir)))
+    flat = _all_candidates(landing(spark, landing_dir))
     return flat.groupBy("parameter", F.to_date("measurement_timestamp").alias("day")).agg(
         F.approx_count_distinct("sensor_id", 0.02).alias("sensors"))
 
@@ -217,7 +221,9 @@ def foreign_key_orphans(spark, landing_dir):
     """References without a parent: readings to sensors, stations to countries, details to stations."""
     land = landing(spark, landing_dir)
     sensor_ids = S.sensor_explode(land.distinct("location_details")).select("sensor_id")
-    readings = orphans(land.distinct("measurement_records"), "sensor_id", sensor_ids, "sensor_id")
+    # Copies are dropped among the orphans only, which are few.
+    readings = orphans(land.measurement_records.select(*M.READING_POSITION), "sensor_id",
+                       sensor_ids, "sensor_id").distinct()
     stations = orphans(land.distinct("location_records"), "country_id",
                        land.country_catalog.select(F.col("id")), "id")
     details = orphans(land.distinct("location_details"), "station_id",
@@ -428,7 +434,7 @@ def fetch_windows(spark, landing_dir, as_of=CUT_READINGS):
 def window_range_join(spark, landing_dir, as_of=CUT_READINGS):
     """Valid readings inside their own sensor's request range."""
     windows = fetch_windows(spark, landing_dir, as_of)
-    flat = M.measurement_flatten(_all_monitored_readings(landing(spark, landing_dir)))
+    flat = _all_candidates(landing(spark, landing_dir))
     return W.in_windows(flat, windows).select(
         "sensor_id", "fetched_at", "page", "pos", "station_id", "parameter",
         "measurement_timestamp", "value")
@@ -475,7 +481,7 @@ def station_load_status(spark, landing_dir):
     sensors = loaded_sensors(land, wh.read("dim_station"), wh.read("config_parameter_to_monitor"))
     per_sensor = sensors.groupBy("station_id").agg(
         F.count("*").alias("sensors"), F.count_if("unit_mismatch").alias("unit_mismatches"))
-    rejects = (M.measurement_rejects(land.distinct("measurement_records"))
+    rejects = (wh.read_quarantine()
                .join(sensors.select("sensor_id", "station_id"), "sensor_id")
                .groupBy("station_id").agg(F.count("*").alias("rejected")))
     loaded = wh.read_facts().groupBy("station_sk").agg(F.count("*").alias("loaded"))

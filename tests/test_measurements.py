@@ -64,11 +64,17 @@ def _random_rows(seed):
     return rows
 
 
+def _load(df):
+    """What one load writes and what it skips as late, by the steps that loads run."""
+    marked = M.mark_late(M.measurement_flatten(df))
+    return M.key_winners(marked.where(~F.col("late"))), M.with_lag(marked)
+
+
 def test_set_based_load_equals_run_by_run(spark):
     for seed in range(6):
         rows = _random_rows(seed)
         got = {(r.station_id, r.parameter, r.measurement_timestamp): r.value
-               for r in M.batch_facts(_frame(spark, rows)).collect()}
+               for r in _load(_frame(spark, rows))[0].collect()}
         assert got == simulate(rows), seed
 
 
@@ -80,11 +86,10 @@ def test_late_reading_is_skipped_and_resend_at_watermark_replaces(spark):
         (120, f3, 1, 0, "9", "2024-01-01T04:00:00Z", 1, 2, "pm25", "u", 0),  # late: skipped
         (121, f2, 1, 0, "8", "2024-01-01T05:00:00Z", 1, 2, "pm25", "u", 1),  # later sensor wins
     ]
-    df = _frame(spark, rows)
-    got = {(r.measurement_timestamp.hour, r.value) for r in M.batch_facts(df).collect()}
+    facts, late = _load(_frame(spark, rows))
+    got = {(r.measurement_timestamp.hour, r.value) for r in facts.collect()}
     assert got == {(5, Decimal("8.0000"))}
-    late = M.late_readings(df).collect()
-    assert [(r.sensor_id, r.lag) for r in late] == [(120, 3600)]
+    assert [(r.sensor_id, r.lag) for r in late.collect()] == [(120, 3600)]
 
 
 def test_rejects_and_accepts_partition_the_input(spark):
