@@ -24,7 +24,7 @@ STRONG = 3
 _ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
 _PLAIN = (re.compile(rb"AKIA[A-Z0-9]{14,}"), re.compile(rb"[0-9a-f]{16,}"))
 _WEAK = (re.compile(rb"(?-i:(?:AKIA|ASIA)[A-Z0-9]{6,})|\b(?:user(?:name)?|login|client_id)\x20*[:=]\x20*[\w.@-]{3,}", re.I),
-         re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}={0,2}(?![A-Za-z0-9+/_=-])"),
+         re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}(?![A-Za-z0-9+/_=-])"),
          re.compile(rb"\b(?:https?|postgres|mysql|mongodb|redis|s3)://[^\s\"'<>]{4,}", re.I))
 #: Which kinds complete each other.
 _PAIRS = ((0, 3), (0, 5), (1, 4), (1, 5), (3, 4), (3, 2), (4, 5))

@@ -221,6 +221,13 @@ def test_secrets_need_their_other_part(spark):
     assert clean[0] == "é [REDACTED]' [REDACTED] [REDACTED]"
 
 
+def test_a_secret_directly_after_its_name_is_found(spark):
+    # Made up for the test.
+    own = f"AWS_ACCESS_KEY_ID=AKIA{'Q7' * 8}\nAWS_SECRET_ACCESS_KEY={'wJ4/aB3+xY' * 4}\nREGION=x"
+    clean = secrets.redact(spark.createDataFrame([(1, own)], "doc_id long, text string")).first().text
+    assert clean == "AWS_ACCESS_KEY_ID=[REDACTED]\nAWS_SECRET_ACCESS_KEY=[REDACTED]\nREGION=x"
+
+
 def test_languages_of_held_out_texts(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     model = language.train(docs.where("doc_id % 2 = 0"))
