@@ -1,9 +1,9 @@
 """Secrets in texts, and credentials whose parts lie near each other.
 
 Strong findings stand alone: assigned secrets, access identifiers and long hexadecimal
-keys. Weak candidates (a name of a user, a random-looking token, an address) are
-reported only if a part that completes them lies within the same scope; an interval
-join over binned positions finds such parts.
+keys. Weak candidates (a name of a user, a random-looking token, an address, any other
+assigned secret) are reported only if a part that completes them lies within the same
+scope; an interval join over binned positions finds such parts.
 """
 
 from __future__ import annotations
@@ -19,15 +19,18 @@ from airshed.llm.tables import mapped, stored, text_or_empty
 #: Code points between two parts that belong together, at most.
 SCOPE = 200
 #: Kinds in the order in which equal starts are listed; the first three stand alone.
-KINDS = ("assign", "access", "hex", "identifier", "token", "endpoint")
+KINDS = ("assign", "access", "hex", "identifier", "token", "endpoint", "weak_assign")
 STRONG = 3
 _ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
 _PLAIN = (re.compile(rb"AKIA[A-Z0-9]{14,}"), re.compile(rb"[0-9a-f]{16,}"))
 _WEAK = (re.compile(rb"(?-i:(?:AKIA|ASIA)[A-Z0-9]{6,})|\b(?:user(?:name)?|login|client_id)\x20*[:=]\x20*[\w.@-]{3,}", re.I),
          re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}(?![A-Za-z0-9+/_=-])"),
          re.compile(rb"\b(?:https?|postgres|mysql|mongodb|redis|s3)://[^\s\"'<>]{4,}", re.I))
+#: Short values too, and those with signs that a standalone one may not have.
+_WEAK_ASSIGN = re.compile(
+    rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[\w+/.=!?@#$%^*~\x80-\xff-]+""", re.I)
 #: Which kinds complete each other.
-_PAIRS = ((0, 3), (0, 5), (1, 4), (1, 5), (3, 4), (3, 2), (4, 5))
+_PAIRS = ((0, 3), (0, 5), (1, 4), (1, 5), (3, 4), (3, 2), (4, 5), (6, 3), (6, 5))
 
 
 def _mixed(token: bytes) -> bool:
@@ -42,6 +45,9 @@ def find_parts(text: str) -> tuple[list[tuple], list[tuple]]:
     strong += [(m.start(), k, m.end()) for k, p in enumerate(_PLAIN, 1) for m in p.finditer(data)]
     weak = [(m.start(), k, m.end()) for k, p in enumerate(_WEAK, STRONG) for m in p.finditer(data)
             if k != 4 or _mixed(m.group())]
+    # Only a name or an address completes it, so texts without one need no search.
+    if any(k in (3, 5) for _, k, _ in weak):
+        weak += [(m.start(), 6, m.end()) for m in _WEAK_ASSIGN.finditer(data)]
     weak = [w for w in weak if not any(s[0] < w[2] and w[0] < s[2] for s in strong)] if strong else weak
     if len(data) != len(text) and (strong or weak):
         places, at, count = {}, 0, 0

@@ -228,6 +228,16 @@ def test_a_secret_directly_after_its_name_is_found(spark):
     assert clean == "AWS_ACCESS_KEY_ID=[REDACTED]\nAWS_SECRET_ACCESS_KEY=[REDACTED]\nREGION=x"
 
 
+def test_short_assigned_secrets_need_their_other_part(spark):
+    # Made up for the test.
+    own = ["user=admin password=hunter2 postgres://db.example/x", "user=admin password='p4$s!é'", "password=hunter2",
+           f"password=hunter2{' .' * 300}user=admin"]
+    df = spark.createDataFrame(list(enumerate(own)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secrets.redact(df).collect()}
+    assert clean == {0: "[REDACTED] [REDACTED] [REDACTED]", 1: "[REDACTED] [REDACTED]'", 2: own[2], 3: own[3]}
+    assert not any(r.strong for r in secrets.scan(df).collect())
+
+
 def test_languages_of_held_out_texts(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     model = language.train(docs.where("doc_id % 2 = 0"))
