@@ -3,12 +3,14 @@
 A text is the set of its byte n-grams of 1 to 4 bytes, hashed to SLOTS. The kernel of
 two texts is the cosine of their sets. One-versus-rest kernel ridge regression
 over Nystroem landmarks learns the languages; scoring is a batch of matrix
-products.
+products. The n-grams of a long text would fill all slots, so it is scored in pieces
+that together cover it, each weighing by its length.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +22,8 @@ from airshed.llm.tables import mapped, picked
 
 GRAMS = 4
 SLOTS = 1 << 13
+#: Bytes of a piece, at most.
+PIECE = 1 << 14
 RIDGE = 1e-3
 #: Training texts and landmarks of each language, at most.
 TRAIN_PER_LANGUAGE = 600
@@ -28,6 +32,13 @@ UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def pieces(text: bytes) -> list[bytes]:
+    """Pieces of about equal length that hold every n-gram of the text."""
+    n = max(1, -(-len(text) // PIECE))
+    cuts = [len(text) * i // n for i in range(n + 1)]
+    return [text[a:b + GRAMS - 1] for a, b in zip(cuts, cuts[1:])]
+
+
 def gram_sets(texts: list[bytes]) -> np.ndarray:
     """A row of zeros and ones per text: which slots its n-grams reach."""
     out = np.zeros((len(texts), SLOTS), dtype=np.float32)
@@ -54,7 +65,14 @@ class LanguageModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """A probability-like share per text and language."""
-        raw = _kernel(gram_sets([t.lower().encode() for t in texts]), self.landmarks) @ self.weights
+        parts = [(i, p) for i, t in enumerate(texts) for p in pieces(t.lower().encode())]
+        of, size = np.array([i for i, _ in parts]), np.array([len(p) for _, p in parts], np.float32)
+        size /= np.bincount(of, size)[of]
+        raw = np.zeros((len(texts), len(self.languages)), np.float32)
+        for at in range(0, len(parts), 256):
+            rows = slice(at, at + 256)
+            found = _kernel(gram_sets([p for _, p in parts[rows]]), self.landmarks) @ self.weights
+            np.add.at(raw, of[rows], found * size[rows, None])
         share = np.exp(6.0 * (raw - raw.max(axis=1, keepdims=True)))
         return share / share.sum(axis=1, keepdims=True)
 
@@ -63,13 +81,18 @@ def train(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE,
           landmarks: int = LANDMARKS_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``doc_id, text, lang``; rows without text, letters or language teach nothing.
 
-    Fits on at most about ``per_language`` texts of each language. Only their
-    packed n-gram sets, a kilobyte each, reach the driver.
+    Fits on at most about ``per_language`` texts of each language, of a long one on a
+    piece from anywhere in it. Only their packed n-gram sets, a kilobyte each, reach
+    the driver.
     """
     rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
 
+    def piece(text: bytes) -> bytes:
+        parts = [p for p in pieces(text) if _LETTER.search(p.decode(errors="ignore"))]
+        return parts[zlib.crc32(text) % len(parts)]
+
     def sets(batch):
-        found = gram_sets([t.lower().encode() for t in batch.column("text").to_pylist()])
+        found = gram_sets([piece(t.lower().encode()) for t in batch.column("text").to_pylist()])
         return {"lang": batch.column("lang"),
                 "grams": [np.packbits(x.astype(bool)).tobytes() for x in found]}
 

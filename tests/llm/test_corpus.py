@@ -247,6 +247,20 @@ def test_languages_of_held_out_texts(spark, small):
     assert {r.lang_pred for r in language.identify(odd, model).collect()} == {"und"}
 
 
+def test_languages_of_long_texts(spark):
+    # Three made-up languages of the same letters, which differ in how frequent each one is.
+    letters, weights = "abcdefghijklmnopqrstuvwxyz ", {k: np.random.default_rng(k).dirichlet([2] * 27) for k in range(3)}
+
+    def text(k, seed, n):
+        return "".join(random.Random(seed).choices(letters, weights[k], k=n))
+
+    taught = [(i, text(i % 3, i, 300 if i % 5 else 100_000), str(i % 3)) for i in range(240)]
+    model = language.train(spark.createDataFrame(taught, "doc_id long, text string, lang string"))
+    held = [(i, text(i % 3, 1000 + i, 400_000)) for i in range(9)]
+    found = language.identify(spark.createDataFrame(held, "doc_id long, text string"), model)
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: str(i % 3) for i in range(9)}
+
+
 def test_quality_of_held_out_texts(spark):
     texts = [prose(i, 60) if i % 2 else re.sub(" ", "### ", prose(i, 60)) for i in range(400)]
     model = quality.fit([t.encode() for t in texts[:300]], [i % 2 for i in range(300)])
