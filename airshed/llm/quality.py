@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.tables import picked
@@ -24,8 +24,10 @@ EMBED, FILTERS, HIDDEN = 6, 48, 16
 #: Training texts of each label, at most; passes over them; texts per update.
 TRAIN_PER_LABEL = 1500
 EPOCHS, UPDATE = 12, 64
-#: Texts longer than this many bytes aren't trained on, which bounds the driver's memory.
+#: Of texts longer than this many bytes, about as many are trained on, in parts from all over
+#: the text. This bounds the driver's memory.
 TRAIN_BYTES = 1 << 14
+PARTS = 8
 #: Share of good texts that an update sees as a short excerpt, so that brevity alone isn't a fault.
 EXCERPTS = 0.4
 
@@ -125,6 +127,15 @@ def fit(texts: list[bytes], labels: list[int], seed: int = 0, epochs: int = EPOC
     return model
 
 
+def _bounded(text: Column) -> Column:
+    """A text of up to TRAIN_BYTES whole, of a longer one a part from anywhere in each of its PARTS sections."""
+    section = F.floor(F.length(text) / PARTS).cast("int")
+    part = F.floor(section * (TRAIN_BYTES / F.octet_length(text))).cast("int")
+    parts = [F.substring(text, section * k + 1 + F.pmod(F.xxhash64(text, F.lit(k)), section - part + 1).cast("int"), part)
+             for k in range(PARTS)]
+    return F.when(F.octet_length(text) <= TRAIN_BYTES, text).otherwise(F.concat_ws(" ", *parts))
+
+
 def train(docs: DataFrame, labels: DataFrame, per_label: int = TRAIN_PER_LABEL) -> QualityModel:
     """Learn from ``doc_id, text`` and ``doc_id, quality``; labels other than 0 and 1 teach nothing.
 
@@ -134,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = TRAIN_PER_LABEL)
     chosen = picked(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "quality", per_label)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = sorted((r.text, int(r.quality)) for r in
-                    texts.where(F.octet_length("text") <= TRAIN_BYTES).select("text", "quality").collect())
+                    texts.select(_bounded(F.col("text")).alias("text"), "quality").collect())
     return fit([t.encode() for t, _ in sample], [q for _, q in sample])
 
 

@@ -270,6 +270,17 @@ def test_quality_of_held_out_texts(spark):
     assert all(0 <= s <= 1 for s in score.values())
 
 
+def test_quality_is_learned_from_long_texts(spark):
+    long = [prose(i, 5000) if i % 2 else re.sub(" ", "### ", prose(i, 5000)) for i in range(60)]
+    assert min(map(len, long)) > quality.TRAIN_BYTES
+    docs = spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")
+    model = quality.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as quality"))
+    held = [prose(i, 5000) if i % 2 else re.sub(" ", "### ", prose(i, 5000)) for i in range(100, 120)]
+    assert [p >= 0.5 for p in model.score([t.encode() for t in held])] == [i % 2 == 1 for i in range(20)]
+    sizes = docs.select(quality._bounded(docs.text)).toPandas().iloc[:, 0].map(lambda t: len(t.encode()))
+    assert 0.9 * quality.TRAIN_BYTES < sizes.min() and sizes.max() < 1.1 * quality.TRAIN_BYTES
+
+
 @pytest.mark.parametrize("job", [
     lambda d: bpe.decode(bpe.encode(d, VOCABULARY), VOCABULARY), lambda d: token_counts.count_tokens(d, WORDS),
     lambda d: packing.pack(d, VOCABULARY), fingerprints.compare_with_next, near_duplicates.near_duplicates,
