@@ -29,6 +29,8 @@ RIDGE = 1e-3
 TRAIN_PER_LANGUAGE = 600
 LANDMARKS_PER_LANGUAGE = 64
 UNKNOWN = "und"
+#: Texts of fewer characters are too short for a low score to mean anything.
+SHORT = 20
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -130,6 +132,18 @@ def predictor(model: LanguageModel):
     return predict
 
 
+def least_score(model: LanguageModel, labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> float:
+    """The score below which a text resembles none of the languages.
+
+    It lies a quarter of the way from chance to what all but a hundredth of the labelled
+    texts reach, so that clumsy texts of a language stay above it.
+    """
+    chance = 1 / len(model.languages)
+    rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
+    scores = [r[0] for r in picked(rows, "lang", per_language).select(predictor(model)("text")["score"]).collect()]
+    return chance + 0.25 * max(0.0, float(np.quantile(scores, 0.01)) - chance) if scores else chance
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` of every whole text.
 

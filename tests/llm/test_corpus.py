@@ -17,6 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from airshed.llm import (bpe, embeddings, fingerprints, language, linking, near_duplicates, packing, quality,
                          secrets, token_counts, warc)
 
@@ -261,6 +262,18 @@ def test_languages_of_long_texts(spark):
     assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: str(i % 3) for i in range(9)}
 
 
+def test_language_stage_drops_what_resembles_no_language(spark, small):
+    docs = spark.read.parquet(f"{small}/../sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test.
+    junk = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzABCDEF0123456789+/", k=2000))
+    added = spark.createDataFrame([(-1, junk, None), (-2, "12 !?", None)], docs.schema)
+    lettered = docs.where("text rlike '\\\\p{L}'")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs.union(added), small).collect()}
+    assert kept == {r.doc_id for r in lettered.collect()}
+    unlabelled = docs.union(added).selectExpr("doc_id", "text", "string(null) as lang")
+    assert corpus_pipeline.known_language(spark, unlabelled, small).count() == lettered.count() + 1
+
+
 def test_quality_of_held_out_texts(spark):
     texts = [prose(i, 60) if i % 2 else re.sub(" ", "### ", prose(i, 60)) for i in range(400)]
     model = quality.fit([t.encode() for t in texts[:300]], [i % 2 for i in range(300)])
