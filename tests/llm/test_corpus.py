@@ -155,6 +155,12 @@ def test_near_duplicates_match_all_pairs(spark):
         [(i, len(sets[i]), root[i], root[i] == i) for i in range(len(own))], key=repr)
 
 
+def test_one_near_duplicate_stays_even_if_they_share_an_id(spark):
+    own = [(i, prose(21, 200) + f" end{k}") for i in (None, 7) for k in range(3)] + [(7, prose(22, 90)), (None, prose(23, 90))]
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(own, "doc_id long, text string"), "").collect()
+    assert len(kept) == 3 and {tuple(r) for r in kept} > set(own[-2:])
+
+
 def test_large_buckets_are_dealt_out_whole(spark):
     members = spark.range(50).selectExpr("id as node", "id % 2 as bucket")
     found = defaultdict(set)
