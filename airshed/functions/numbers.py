@@ -26,11 +26,6 @@ _SPLIT = 134217729.0
 _SCALE = 10000.0
 
 
-def parse_number(c: Column | str) -> Column:
-    """Stripped text read as a finite double, else null."""
-    return number_of(F.col(c) if isinstance(c, str) else c)
-
-
 def bind(value: Column, fn) -> Column:
     """``fn(v)`` with ``value`` computed once and referenced through a lambda variable.
 
@@ -100,8 +95,3 @@ def with_round4(df: DataFrame, x_col: str, out: str) -> DataFrame:
     ok = (F.abs(x) < F.lit(1.0e7)) & (F.abs(F.col(k)) <= F.lit(MAX_SCALED))
     value = (F.col(k).cast("long").cast("decimal(18,0)") / F.lit(10000)).cast(VALUE_TYPE)
     return staged.withColumn(out, F.when(ok, value)).drop(p, c, hi, err, k)
-
-
-def round_half_up(x: Column, places: int) -> Column:
-    """Exact decimal rounding with halves away from zero."""
-    return F.round(x, places)

@@ -20,7 +20,6 @@ from airshed.functions.times import instant_lit
 from airshed.plans import countries as C
 from airshed.plans import jobs as J
 from airshed.plans import watermarks as W
-from airshed.plans.model import loaded_sensors
 from airshed.schemas import (COUNTRY_RECORD, LANDED, LOCATION_RECORD, MEASUREMENT_RECORD,
                              SENSOR_ENTRY)
 from airshed.sources.fetch import PAGES, fetch_pages
@@ -107,11 +106,10 @@ def fetch(landing: Landing, wh: Warehouse, transport: Callable, as_of, paralleli
                  .where(F.col("error").isNull()).select("country_id").distinct())
     landed("location_records", _requests(countries, "country_id", "'/v3/locations'",
                                          countries_id="country_id"))
-    J.refresh_dimensions(here, wh)
-    stations, config = wh.read("dim_station"), wh.read("config_parameter_to_monitor")
-    landed("location_details", _requests(stations, "station_id",
+    J.refresh_dimensions(here, wh, with_sensors=False)
+    landed("location_details", _requests(wh.read("dim_station"), "station_id",
                                          "format_string('/v3/locations/%d', station_id)"))
-    lookup = W.watermark_lookup(loaded_sensors(here, stations, config), wh.read(J.WATERMARKS))
+    lookup = W.watermark_lookup(J.refresh_sensors(here, wh), wh.read(J.WATERMARKS))
     windows = wh.write("fetch_windows", W.fetch_windows(lookup, as_of).select(
         "station_id", "parameter_id", "sensor_id", "range_start", "range_end"))
     # A sensor that two stations list is asked once, for the longer of their ranges.

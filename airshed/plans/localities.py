@@ -50,24 +50,25 @@ def locality_filter(scopes: DataFrame, records: DataFrame) -> DataFrame:
             .select("request_id", "station_id", "country_id", "fetched_at", "page", "pos"))
 
 
-def loading_scopes(scopes: DataFrame, records: DataFrame) -> DataFrame:
+def loading_scopes(scopes: DataFrame, matched: DataFrame) -> DataFrame:
     """Requests whose locality matches at least one landed record of their country."""
-    hit = matched_records(scopes, records).select(*SCOPE_KEY).distinct()
-    return scopes.join(hit, SCOPE_KEY, "left_semi")
+    return scopes.join(matched.select(*SCOPE_KEY).distinct(), SCOPE_KEY, "left_semi")
 
 
-def locality_rows(scopes: DataFrame, records: DataFrame) -> DataFrame:
+def locality_rows(scopes: DataFrame, matched: DataFrame) -> DataFrame:
     """One row per stripped locality text; the latest request decides its country."""
-    loading = loading_scopes(scopes, records)
-    return first_per_key(loading, ["locality_text"],
+    return first_per_key(loading_scopes(scopes, matched), ["locality_text"],
                          [("requested_at", False), ("request_id", False)],
                          keep=["country_code", "country_name"]
                          ).withColumnRenamed("locality_text", "locality_name")
 
 
-def load_localities(scopes: DataFrame, records: DataFrame, existing: DataFrame) -> DataFrame:
-    """Upsert on the locality name, updating country code and name; keys stay."""
-    src = locality_rows(scopes, records)
+def load_localities(scopes: DataFrame, matched: DataFrame, existing: DataFrame) -> DataFrame:
+    """Upsert on the locality name, updating country code and name; keys stay.
+
+    ``matched`` holds the station records that some request asks for.
+    """
+    src = locality_rows(scopes, matched)
     merged = upsert(existing.drop("locality_sk"), src, ["locality_name"],
                     ["country_code", "country_name"])
     keyed = assign_surrogate_keys(existing, merged, ["locality_name"], "locality_sk")

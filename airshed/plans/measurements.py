@@ -11,6 +11,8 @@ runs and the result equals applying them one by one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from airshed.functions.numbers import with_number, with_round4
 from airshed.functions.times import parse_instant, utc_date
 
 READING_POSITION = ["sensor_id", "fetched_at", "page", "pos"]
+#: Present once a reading's station and pollutant are stored in the warehouse.
+SURROGATE_KEYS = ["station_sk", "parameter_sk"]
 FACT_KEY = ["station_id", "parameter", "measurement_timestamp"]
 LANDING_ORDER = ["landed_at", "landed_sensor_pos", "landed_page", "landed_pos"]
 
@@ -45,9 +49,10 @@ def with_checks(records: DataFrame) -> DataFrame:
     return checked.select(F.inline(F.array(F.struct(*checked.columns))))
 
 
-def rejected(checked: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame, *further: str) -> DataFrame:
     """The rejects among readings from ``with_checks``, one per landing position given."""
-    return checked.where(F.col("reason").isNotNull()).select(*READING_POSITION, "value", "reason")
+    return checked.where(F.col("reason").isNotNull()).select(
+        *READING_POSITION, "value", "reason", *further)
 
 
 def measurement_rejects(records: DataFrame) -> DataFrame:
@@ -55,18 +60,24 @@ def measurement_rejects(records: DataFrame) -> DataFrame:
     return rejected(with_checks(records))
 
 
-def rejected_or_monitored(checked: DataFrame, sensors: DataFrame) -> DataFrame:
-    """All rejects, and the valid readings of the given sensors: what a load keeps."""
-    s = sensors.select("sensor_id").distinct().withColumn("_monitored", F.lit(True))
-    return (checked.join(s, "sensor_id", "left")
-            .where(F.col("reason").isNotNull() | F.col("_monitored")).drop("_monitored"))
+def with_sensors(checked: DataFrame, sensors: DataFrame) -> DataFrame:
+    """All rejects, and the valid readings of the given sensors: what a load keeps.
+
+    Readings of the given sensors also get their station and configured pollutant.
+    """
+    return (checked.join(_sensor_columns(sensors), "sensor_id", "left")
+            .where(F.col("reason").isNotNull() | F.col("station_id").isNotNull()))
 
 
 def monitored_readings(records: DataFrame, sensors: DataFrame) -> DataFrame:
     """Readings of the given sensors, with their station and configured pollutant."""
-    s = sensors.select("sensor_id", "station_id", "parameter_id",
-                       F.col("parameter_name").alias("parameter"), "unit", "sensor_pos")
-    return records.join(s, "sensor_id")
+    return records.join(_sensor_columns(sensors), "sensor_id")
+
+
+def _sensor_columns(sensors: DataFrame) -> DataFrame:
+    return sensors.select("sensor_id", "station_id", "parameter_id",
+                          F.col("parameter_name").alias("parameter"), "unit", "sensor_pos",
+                          *[c for c in SURROGATE_KEYS if c in sensors.columns])
 
 
 def measurement_flatten(readings: DataFrame) -> DataFrame:
@@ -78,32 +89,42 @@ def candidate_facts(checked: DataFrame) -> DataFrame:
     """The same for monitored readings that are already checked."""
     return (checked.where(F.col("reason").isNull())
             .select(*READING_POSITION, "station_id", "parameter_id", "parameter", "unit",
-                    "sensor_pos", "measurement_timestamp",
-                    F.col("value_dec").alias("value")))
+                    "sensor_pos", "measurement_timestamp", F.col("value_dec").alias("value"),
+                    *[c for c in SURROGATE_KEYS if c in checked.columns]))
 
 
-def mark_late(valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Adds ``watermark`` (the run's starting point) and ``late`` to valid readings.
+def run_watermarks(valid: DataFrame, stored: DataFrame | None = None,
+                   series: Sequence[str] = ("station_id", "parameter_id")) -> DataFrame:
+    """Where each run starts: per station, pollutant and landing time its ``watermark``.
 
-    ``watermark`` is the greatest instant among valid readings of the same
-    station and pollutant in earlier runs of this batch and, when given, the
-    stored watermark (``station_id``, ``parameter_id``, ``last_updated_at``).
-    Runs are first reduced to one row each, so the ordered window sees one row
-    per landing of a station, never its readings.
+    That is the greatest instant among valid readings of the same station and pollutant
+    in earlier runs of this batch and, when given, the stored watermark
+    (``last_updated_at``). Runs are first reduced to one row each, so the ordered window
+    sees one row per landing of a station, never its readings.
     """
-    st = ["station_id", "parameter_id"]
-    runs = valid.groupBy(*st, "fetched_at").agg(F.max("measurement_timestamp").alias("_run_max"))
-    before = Window.partitionBy(*st).orderBy("fetched_at").rowsBetween(
+    runs = valid.groupBy(*series, "fetched_at").agg(F.max("measurement_timestamp").alias("_run_max"))
+    before = Window.partitionBy(*series).orderBy("fetched_at").rowsBetween(
         Window.unboundedPreceding, -1)
     runs = runs.withColumn("watermark", F.max("_run_max").over(before)).drop("_run_max")
     if stored is not None:
-        runs = (runs.join(stored.select(*st, F.col("last_updated_at").alias("_stored")), st, "left")
+        runs = (runs.join(stored.select(*series, F.col("last_updated_at").alias("_stored")),
+                          list(series), "left")
                 .withColumn("watermark", F.greatest("watermark", "_stored")).drop("_stored"))
-    marked = valid.join(runs, [*st, "fetched_at"], "left")
+    return runs
+
+
+def with_late(valid: DataFrame, runs: DataFrame) -> DataFrame:
+    """Adds ``watermark`` and ``late``, by the watermarks of ``run_watermarks``."""
+    marked = valid.join(runs, [c for c in runs.columns if c != "watermark"], "left")
     late = F.coalesce(F.col("measurement_timestamp") < F.col("watermark"), F.lit(False))
     return marked.withColumn("late", late)
 
 
+def mark_late(valid: DataFrame) -> DataFrame:
+    """Adds ``watermark`` and ``late`` to the valid readings of a first load."""
+    return with_late(valid, run_watermarks(valid))
+
+
 def _landing_order() -> Column:
     return F.struct(F.col("fetched_at").alias("landed_at"),
                     F.col("sensor_pos").alias("landed_sensor_pos"),
@@ -111,14 +132,15 @@ def _landing_order() -> Column:
 
 
 def key_winners(kept: DataFrame, with_duplicates: bool = False) -> DataFrame:
-    """The last landed reading per fact key, with its landing order columns.
+    """The last landed reading per fact key, with its landing order and surrogate keys.
 
     Exact repeated rows share their landing order, so copies collapse. With
     ``with_duplicates``, ``duplicates`` counts the other distinct readings of
     the key. Readings that tie in landing order are ordered by sensor.
     """
     order = _landing_order()
-    payload = F.struct("parameter_id", "unit", "value", "sensor_id", order.alias("o"))
+    keys = [c for c in SURROGATE_KEYS if c in kept.columns]
+    payload = F.struct("parameter_id", "unit", "value", "sensor_id", *keys, order.alias("o"))
     aggs = [F.max_by(payload, F.struct(order, "sensor_id")).alias("_w")]
     if with_duplicates:
         reading = F.struct("sensor_id", "fetched_at", "page", "pos")
@@ -126,7 +148,7 @@ def key_winners(kept: DataFrame, with_duplicates: bool = False) -> DataFrame:
     win = kept.groupBy(*FACT_KEY).agg(*aggs)
     cols = [*FACT_KEY, F.col("_w.parameter_id").alias("parameter_id"),
             F.col("_w.value").alias("value"), F.col("_w.unit").alias("unit"),
-            F.col("_w.sensor_id").alias("sensor_id"),
+            F.col("_w.sensor_id").alias("sensor_id"), *[F.col(f"_w.{c}").alias(c) for c in keys],
             *[F.col(f"_w.o.{c}").alias(c) for c in LANDING_ORDER]]
     if with_duplicates:
         cols.append("duplicates")

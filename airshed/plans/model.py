@@ -1,14 +1,13 @@
 """The warehouse as one set of steps, which the load jobs run.
 
-``dimension_step`` and ``reading_step`` take the stored state (empty tables
-for a first load) and the landed tables, and return the new state as lazy
-DataFrames. The load jobs in ``airshed.plans.jobs`` commit each result before the
-next step reads it.
+``dimension_step`` takes the stored state (empty tables for a first load) and the
+landed tables and commits each new table before the next step reads it.
+``reading_step`` plans the facts of a first load; ``airshed.plans.jobs`` loads them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from airshed.plans import localities as L
 from airshed.plans import measurements as M
 from airshed.plans import sensors as S
 from airshed.plans import stations as ST
-from airshed.plans import watermarks as W
 from airshed.sources.landed import Landing
 
 
@@ -34,41 +32,30 @@ def parameter_table(config: DataFrame, existing: DataFrame) -> DataFrame:
 @dataclass
 class Dimensions:
     match: DataFrame
-    countries: DataFrame
     scopes: DataFrame
-    localities: DataFrame
-    flat: DataFrame
-    station_rejects: DataFrame
+    matched: DataFrame
     stations: DataFrame
     config: DataFrame
-    extra: dict = field(default_factory=dict)
 
 
-def dimension_step(landing: Landing, state: dict[str, DataFrame],
-                   commit=None) -> Dimensions:
+def dimension_step(landing: Landing, state: dict[str, DataFrame], commit) -> Dimensions:
     """Countries, localities and stations for all requests.
 
-    ``commit(name, df) -> df`` persists each table before the next reads it
-    (identity for the lazy plan).
+    ``commit(name, df) -> df`` stores each table before the next reads it. Station
+    listings are matched to the requests once, and all that follows reads the matches.
     """
-    commit = commit or (lambda name, df: df)
     config = commit("config_parameter_to_monitor",
                     parameter_table(landing.monitor_config, state["config_parameter_to_monitor"]))
     match = commit("request_countries",
                    C.country_match(landing.report_scopes, landing.distinct("country_catalog")))
-    countries = commit("config_country", C.load_countries(match, state["config_country"]))
-    scopes = L.scope_keys(match)
-    records = landing.distinct("location_records")
-    localities = commit("dim_locality",
-                        L.load_localities(scopes, records, state["dim_locality"]))
-    flat = ST.station_flatten(records)
-    matched = L.keyed_records(flat).join(scopes.select(*L.SCOPE_KEY).distinct(), L.SCOPE_KEY,
-                                         "left_semi")
-    _, rejects = ST.check_stations(matched.drop("locality_key"))
-    flat_ok, _ = ST.check_stations(flat)
+    commit("config_country", C.load_countries(match, state["config_country"]))
+    scopes = commit("request_scopes", L.scope_keys(match))
+    matched = commit("requested_landings",
+                     ST.requested_landings(scopes, landing.distinct("location_records")))
+    localities = commit("dim_locality", L.load_localities(scopes, matched, state["dim_locality"]))
     stations = commit("dim_station",
-                      ST.load_stations(scopes, flat_ok, localities, state["dim_station"]))
-    return Dimensions(match, countries, scopes, localities, flat, rejects, stations, config)
+                      ST.load_stations(scopes, matched, localities, state["dim_station"]))
+    return Dimensions(match, scopes, matched, stations, config)
 
 
 @dataclass
@@ -76,7 +63,6 @@ class Readings:
     sensors: DataFrame
     valid: DataFrame
     batch: DataFrame
-    rejects: DataFrame
     late: DataFrame | None = None
 
 
@@ -87,37 +73,16 @@ def loaded_sensors(landing: Landing, stations: DataFrame, config: DataFrame) ->
             .join(config.select("parameter_id", "parameter_sk"), "parameter_id"))
 
 
-def watermarks_by_id(watermarks: DataFrame, stations: DataFrame, config: DataFrame) -> DataFrame:
-    """Stored watermarks keyed by station_id and parameter_id."""
-    return (watermarks.join(stations.select("station_sk", "station_id"), "station_sk")
-            .join(config.select("parameter_sk", "parameter_id"), "parameter_sk")
-            .select("station_id", "parameter_id", "last_updated_at"))
-
-
 def reading_step(landing: Landing, stations: DataFrame, config: DataFrame,
-                 watermarks: DataFrame | None, skip_late: bool = True, stage=None,
-                 windows: DataFrame | None = None) -> Readings:
-    """Winning facts of the landed readings, skipping those behind the watermark.
+                 skip_late: bool = True) -> Readings:
+    """The facts that a first load of the landed readings gives, as a lazy plan.
 
     Without ``skip_late`` every valid reading counts (a stream's semantics).
-    ``stage(df) -> df`` stores the checked readings, so that a load scans and parses
-    its landing once; without it the plan stays lazy. ``windows`` limits each sensor's
-    readings to its requested range.
     """
     sensors = loaded_sensors(landing, stations, config)
-    checked = M.with_checks(landing.measurement_records)
-    if stage is not None:
-        checked = stage(M.rejected_or_monitored(checked, sensors))
-    valid = M.candidate_facts(M.monitored_readings(checked, sensors))
-    if windows is not None:
-        valid = W.in_windows(valid, windows)
-    late = None
-    kept = valid
-    if skip_late:
-        stored = watermarks_by_id(watermarks, stations, config) if watermarks is not None else None
-        marked = M.mark_late(valid, stored)
-        kept, late = marked.where(~F.col("late")), marked.where(F.col("late"))
-    keys = sensors.select("station_id", "station_sk", "parameter_id", "parameter_sk").distinct()
-    batch = M.key_winners(kept).join(keys, ["station_id", "parameter_id"])
-    # Copies of a rejected row collapse when the quarantine is merged by position.
-    return Readings(sensors, valid, batch, M.rejected(checked), late)
+    valid = M.candidate_facts(M.monitored_readings(M.with_checks(landing.measurement_records), sensors))
+    if not skip_late:
+        return Readings(sensors, valid, M.key_winners(valid))
+    marked = M.mark_late(valid)
+    return Readings(sensors, valid, M.key_winners(marked.where(~F.col("late"))),
+                    marked.where(F.col("late")))

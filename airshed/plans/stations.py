@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from airshed.operators.keys import assign_surrogate_keys
 from airshed.operators.latest import first_per_key, last_per_key
 from airshed.operators.merge import upsert
-from airshed.operators.quality import out_of_range, split_by_rules, too_long
-from airshed.plans.localities import SCOPE_KEY, keyed_records
+from airshed.operators.quality import broken_rules, out_of_range, split_by_rules, too_long
+from airshed.plans.localities import SCOPE_KEY, matched_records
 
 LANDING_POSITION = ["country_id", "fetched_at", "page", "pos"]
 STATION_COLUMNS = ["station_id", "station_name", "provider_name", "latitude", "longitude"]
@@ -46,30 +46,43 @@ def latest_landing(flat: DataFrame) -> DataFrame:
     return last_per_key(flat, ["station_id"], ["fetched_at", "page", "pos"])
 
 
-def station_rows(scopes: DataFrame, flat_ok: DataFrame, localities: DataFrame) -> DataFrame:
+def requested_landings(scopes: DataFrame, records: DataFrame) -> DataFrame:
+    """Flat landings that some request asks for, with the station rules that each breaks."""
+    return matched_records(scopes, station_flatten(records)).withColumn(
+        "reasons", broken_rules(station_rules()))
+
+
+def counting(matched: DataFrame) -> DataFrame:
+    """Requested landings that pass the checks; only these shape the station table."""
+    return matched.where(F.size("reasons") == 0)
+
+
+def station_rows(scopes: DataFrame, matched: DataFrame, localities: DataFrame) -> DataFrame:
     """Stations with a counting landing, their latest attributes and first locality.
 
-    A landing counts when it passes the checks and matches a request. The
-    locality is that of the earliest request (requested_at, then request_id)
+    The locality is that of the earliest request (requested_at, then request_id)
     matching any counting landing of the station.
     """
-    counting = keyed_records(flat_ok).join(scopes.select(*SCOPE_KEY).distinct(), SCOPE_KEY,
-                                           "left_semi")
-    attrs = latest_landing(counting).select(*STATION_COLUMNS)
-    first_scope = first_per_key(scopes, SCOPE_KEY, [("requested_at", True), ("request_id", True)],
-                                keep=["requested_at", "request_id", "locality_text"])
-    per_landing = counting.select("station_id", *SCOPE_KEY).distinct().join(first_scope, SCOPE_KEY)
-    home = first_per_key(per_landing, ["station_id"],
-                         [("requested_at", True), ("request_id", True)], keep=["locality_text"])
-    home = home.join(localities.select(F.col("locality_name").alias("locality_text"),
-                                       "locality_sk"), "locality_text")
+    landings = counting(matched)
+    attrs = latest_landing(landings).select(*STATION_COLUMNS)
+    home = first_scopes(scopes, landings).join(
+        localities.select(F.col("locality_name").alias("locality_text"), "locality_sk"),
+        "locality_text")
     return attrs.join(home.select("station_id", "locality_sk"), "station_id")
 
 
-def load_stations(scopes: DataFrame, flat_ok: DataFrame, localities: DataFrame,
+def first_scopes(scopes: DataFrame, landings: DataFrame) -> DataFrame:
+    """Each station's earliest matching request: its text and the match key that it asked for."""
+    order = [("requested_at", True), ("request_id", True)]
+    first = first_per_key(scopes, SCOPE_KEY, order, keep=["requested_at", "request_id", "locality_text"])
+    per_key = landings.select("station_id", *SCOPE_KEY).distinct().join(first, SCOPE_KEY)
+    return first_per_key(per_key, ["station_id"], order, keep=["locality_text", *SCOPE_KEY])
+
+
+def load_stations(scopes: DataFrame, matched: DataFrame, localities: DataFrame,
                   existing: DataFrame) -> DataFrame:
     """Upsert on station_id: name, provider and coordinates change, the locality never does."""
-    src = station_rows(scopes, flat_ok, localities)
+    src = station_rows(scopes, matched, localities)
     merged = upsert(existing.drop("station_sk"), src, ["station_id"],
                     ["station_name", "provider_name", "latitude", "longitude"])
     keyed = assign_surrogate_keys(existing, merged, ["station_id"], "station_sk")

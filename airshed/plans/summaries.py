@@ -12,8 +12,7 @@ from airshed.warehouse import Warehouse
 
 TABLE = "summary_daily"
 KEY = ["station_sk", "parameter", "measurement_date"]
-PARTITIONS = ["parameter", "measurement_date"]
-#: ``refresh`` numbers the refresh that wrote a row; of a day's rows the latest counts.
+#: ``refresh`` is the number of the latest load behind a row; of a day's rows the latest counts.
 SUMMARY = T.StructType([
     T.StructField("station_sk", T.IntegerType()), T.StructField("readings", T.LongType()),
     T.StructField("hours", T.IntegerType()), T.StructField("mean_value", T.DoubleType()),
@@ -33,15 +32,21 @@ def summarise(facts: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 
 
-def refresh_summaries(wh: Warehouse, changes: DataFrame, refresh: int) -> bool:
-    """Summarise again the days in which a load added or changed facts.
+def refresh_summaries(wh: Warehouse) -> list[str]:
+    """Summarise again the days in which loads since the last refresh added or changed facts.
 
-    ``changes`` is the record of ``jobs.load_measurements(..., with_changes=True)``.
+    Returns those loads. One that stopped before its days were summarised is among them.
     """
-    days = changes.where("inserted + updated > 0").select(*KEY)
-    facts = wh.read_touched_facts(days).join(days, KEY, "left_semi")
-    fresh = summarise(facts).withColumn("refresh", F.lit(refresh))
-    return wh.merge_partitioned(TABLE, SUMMARY, fresh, PARTITIONS, KEY, ["refresh"])
+    runs = [r for r in wh.runs() if wh.marked(r, "facts_written") and not wh.marked(r, "summarised")]
+    if runs:
+        staged = wh.spark.read.parquet(*[wh.run_path(r, "batch") for r in runs])
+        days = staged.where("change <> 'unchanged'").select(*KEY).distinct()
+        facts = wh.read_touched_facts(days).join(days, KEY, "left_semi")
+        fresh = summarise(facts).withColumn("refresh", F.lit(int(runs[-1][3:])))
+        wh.merge_partitioned(TABLE, SUMMARY, fresh, KEY, ["refresh"])
+        for run in runs:
+            wh.mark(run, "summarised")
+    return runs
 
 
 def stored_summaries(wh: Warehouse) -> DataFrame:

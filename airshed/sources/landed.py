@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,18 @@ class Landing:
                 files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
         return hash(tuple(sorted(files)))
 
+    def files(self, name: str) -> DataFrame | None:
+        """The files of a landed table, or None if a DataFrame stands in for it."""
+        if name in self._overrides:
+            return None
+        return (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                .load(self.path(name)).select("path", "length", "modificationTime"))
+
+    def from_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of a landed table that some of its files hold."""
+        reader = self.spark.read.schema(LANDED[name])
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], LANDED[name])
+
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]

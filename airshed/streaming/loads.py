@@ -140,8 +140,6 @@ def stream_sensor_high_water(landing: Landing, wh: Warehouse,
     A batch counts only its own landing days anew. Their counts never shrink, so of two
     rows of one sensor and day the greater is the current one.
     """
-    day = ["landed_date"]
-
     def counted(batch: DataFrame) -> DataFrame:
         accepted = F.col("reason").isNull()
         return M.with_checks(batch).select(
@@ -149,12 +147,12 @@ def stream_sensor_high_water(landing: Landing, wh: Warehouse,
             accepted.alias("accepted"), F.to_date("fetched_at").alias("landed_date"))
 
     def merge(batch: DataFrame) -> None:
-        wh.merge_partitioned("counted_readings", COUNTED, batch, day, M.READING_POSITION, None)
-        days = wh.read_touched("counted_readings", COUNTED, batch, day).groupBy(
+        wh.add_partitioned("counted_readings", COUNTED, batch, M.READING_POSITION)
+        days = wh.read_touched("counted_readings", COUNTED, batch).groupBy(
             "sensor_id", "landed_date").agg(
             F.count_if("accepted").alias("valid"), F.count_if(~F.col("accepted")).alias("rejected"),
             F.max("instant").alias("latest"))
-        wh.merge_partitioned("sensor_days", SENSOR_DAYS, days, day, ["sensor_id", "landed_date"],
+        wh.merge_partitioned("sensor_days", SENSOR_DAYS, days, ["sensor_id", "landed_date"],
                              ["valid", "rejected"])
 
     _merge_each(landing, counted, merge, f"{wh.root}/_checkpoints/sensor_high_water",

@@ -268,7 +268,8 @@ def locality_country_lookup(spark, landing_dir):
 def locality_key_conflicts(spark, landing_dir):
     """Locality names requested for several countries or in several spellings."""
     land = landing(spark, landing_dir)
-    loading = L.loading_scopes(_scopes(land), land.distinct("location_records"))
+    scopes = _scopes(land)
+    loading = L.loading_scopes(scopes, L.matched_records(scopes, land.distinct("location_records")))
     latest = first_per_key(loading, ["locality_key"],
                            [("requested_at", False), ("request_id", False)],
                            keep=["country_name"])
@@ -381,11 +382,9 @@ def warehouse_refresh(spark, landing_dir, as_of=R.AS_OF):
 
 
 def watermark_seed(spark, landing_dir):
-    wh = built_warehouse(spark, landing_dir)
-    pairs = W.per_parameter(wh.read("dim_station").select("station_id"),
-                            wh.read("config_parameter_to_monitor"))
-    return pairs.select("station_id", "parameter_id",
-                        F.lit(None).cast("timestamp").alias("last_updated_at"))
+    """The stored watermarks of a warehouse that has stations but no readings yet."""
+    return _watermarks_by_id(built_dimensions(spark, landing_dir)).select(
+        "station_id", "parameter_id", "last_updated_at")
 
 
 def _watermarks_by_id(wh: Warehouse) -> DataFrame:
@@ -413,7 +412,7 @@ def _early_watermarks(spark, landing_dir, cut=CUT_READINGS):
     wh = built_warehouse(spark, landing_dir)
     land = landing(spark, landing_dir).landed_before(cut)
     stations, config = wh.read("dim_station"), wh.read("config_parameter_to_monitor")
-    rd = reading_step(land, stations, config, None)
+    rd = reading_step(land, stations, config)
     hw = W.batch_high_water(rd.batch)
     seeded = W.seed_watermarks(stations, config, wh.empty(WAREHOUSE[J.WATERMARKS]))
     marks = W.advance_watermarks(seeded, hw)
@@ -443,8 +442,7 @@ def window_range_join(spark, landing_dir, as_of=CUT_READINGS):
 def _loaded_readings(spark, landing_dir, land: Landing | None = None):
     wh = built_warehouse(spark, landing_dir)
     land = land or landing(spark, landing_dir)
-    return reading_step(land, wh.read("dim_station"), wh.read("config_parameter_to_monitor"),
-                        None)
+    return reading_step(land, wh.read("dim_station"), wh.read("config_parameter_to_monitor"))
 
 
 def late_rows_skipped(spark, landing_dir):
@@ -578,7 +576,7 @@ def multi_run_incremental(spark, landing_dir):
     J.refresh_dimensions(land, wh)
     rows = []
     for month in _landing_months(land):
-        run = J.load_measurements(_month_landing(land, month), wh, with_changes=True)
+        run = J.load_measurements(_month_landing(land, month), wh, count_late=True)
         ch = run.changes.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in
                                ("inserted", "updated", "unchanged")]).first()
         rows.append((month[:7], *ch, run.skipped_late))
@@ -595,7 +593,7 @@ def load_run_log(spark, landing_dir):
     J.refresh_dimensions(land, wh)
     months, rows = _landing_months(land), []
     for month in months:
-        run = J.load_measurements(_month_landing(land, month), wh, with_changes=True,
+        run = J.load_measurements(_month_landing(land, month), wh,
                                   stop_after="facts" if month == months[-1] else None)
         rows.append((month[:7], run.run))
     log = J.run_log(wh, spark.createDataFrame(rows, "month string, run string"))
@@ -618,13 +616,15 @@ def daily_summary_refresh(spark, landing_dir, cut=CUT_READINGS):
     land = landing(spark, landing_dir)
     wh = fresh_warehouse(spark, "daily_summary")
     J.refresh_dimensions(land, wh)
-    for refresh, part in enumerate([land.landed_before(cut), land.landed_from(cut)]):
-        run = J.load_measurements(part, wh, with_changes=True)
-        SM.refresh_summaries(wh, run.changes, refresh)
+    first = None
+    for part in (land.landed_before(cut), land.landed_from(cut)):
+        run = J.load_measurements(part, wh)
+        SM.refresh_summaries(wh)
+        first = first or int(run.run[3:])
     stations = wh.read("dim_station").select("station_sk", "station_id")
     return SM.stored_summaries(wh).join(stations, "station_sk").select(
         "station_id", "parameter", F.col("measurement_date").alias("day"), "readings", "hours",
-        "mean_value", "min_value", "max_value", (F.col("refresh") > 0).alias("refreshed"))
+        "mean_value", "min_value", "max_value", (F.col("refresh") > first).alias("refreshed"))
 
 
 def load_reconciliation(spark, landing_dir):

@@ -3,8 +3,8 @@
 Parquet has no MERGE, so every keyed write computes the new table and commits
 it as a new version directory; readers take the newest committed version, and
 a reader never sees a half-written table. The fact table and the reading
-quarantine are partitioned by date instead and merged by dynamic partition
-overwrite, rewriting only the partitions a batch changes. A run log records,
+quarantine are partitioned by date instead; a merge replaces only the
+partitions a batch changes. A run log records,
 per measurement load, the staged batch and how far the load got, so an
 interrupted load is finished by the next one.
 """
@@ -12,8 +12,9 @@ interrupted load is finished by the next one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,15 @@ READING_QUARANTINE = T.StructType([
 ])
 QUARANTINE_KEY = ["sensor_id", "fetched_at", "page", "pos"]
 
+#: The columns that each partitioned table is stored by.
+PARTITIONED = {
+    FACTS: FACT_PARTITIONS,
+    "quarantine_readings": ["landed_date"],
+    "summary_daily": FACT_PARTITIONS,
+    "counted_readings": ["landed_date"],
+    "sensor_days": ["landed_date"],
+}
+
 
 class Warehouse:
     """The warehouse tables below one root folder."""
@@ -118,91 +128,120 @@ class Warehouse:
         """An empty partitioned table is a folder without partitions."""
         self._fs.mkdirs(self._Path(f"{self.root}/{name}"))
 
-    @staticmethod
-    def _in_partitions(batch: DataFrame, partitions: Sequence[str]) -> Column | None:
-        """A condition on exactly the partitions of ``batch``, or None if it is empty.
+    def _touched(self, rows: DataFrame, partitions: Sequence[str]) -> list[str]:
+        """The partition folders that ``rows`` belong to: days, at most times the pollutants."""
+        name = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog \
+            .ExternalCatalogUtils.getPartitionPathString
+        return ["/".join(name(c, str(v)) for c, v in zip(partitions, row))
+                for row in rows.select(*partitions).distinct().collect()]
+
+    def _read_in(self, name: str, schema: T.StructType, touched: Sequence[str]) -> DataFrame:
+        """The rows of some partitions; the files of others aren't even listed."""
+        base = f"{self.root}/{name}"
+        stored = [f"{base}/{leaf}" for leaf in touched if self._exists(f"{base}/{leaf}")]
+        if not stored:
+            return self.empty(schema)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*stored)
 
-        They are few (days times pollutants), so they are listed to prune the read.
+    def _leaves(self, path: str, depth: int, inside: str = "") -> list[str]:
+        """The partition folders ``depth`` levels below ``path``, relative to it."""
+        if not depth:
+            return [inside.lstrip("/")]
+        return [leaf for c in self._children(path + inside) if "=" in c
+                for leaf in self._leaves(path, depth - 1, f"{inside}/{c}")]
+
+    def _move(self, source: str, target: str) -> None:
+        self._fs.mkdirs(self._Path(target).getParent())
+        if not self._fs.rename(self._Path(source), self._Path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def _apply_merges(self, name: str, partitions: Sequence[str]) -> None:
+        """Put merged partitions in place of those they replace, which move beside the table.
+
+        Nothing is written twice or deleted, and a replacement that stopped half-way goes on
+        where it stopped.
         """
-        found: dict[tuple, set] = {}
-        for row in batch.select(*partitions).distinct().collect():
-            found.setdefault(tuple(row)[:-1], set()).add(row[-1])
-        if not found:
-            return None
-        cond = F.lit(False)
-        for head, last in found.items():
-            one = F.col(partitions[-1]).isin(sorted(last))
-            for column, value in zip(partitions, head):
-                one = one & (F.col(column) == F.lit(value))
-            cond = cond | one
-        return cond
-
-    def _apply_merges(self, name: str, schema: T.StructType, partitions: Sequence[str]) -> None:
-        """Put merged partitions in place that a stopped merge left beside the table."""
         base = f"{self.root}/_merges/{name}"
         for merge in self._children(base):
-            done = f"{base}/{merge}/_applied"
-            if self._exists(f"{base}/{merge}/data/_SUCCESS") and not self._exists(done):
-                (self.spark.read.schema(schema).parquet(f"{base}/{merge}/data")
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(*partitions).parquet(f"{self.root}/{name}"))
-                self._touch(done)
-
-    def merge_partitioned(self, name: str, schema: T.StructType, batch: DataFrame,
-                          partitions: Sequence[str], key: Sequence[str],
-                          order: Sequence[str] | None) -> bool:
-        """Merge ``batch`` into the partitions it changes; returns whether there were any.
-
-        Rows already stored are dropped first, so a replay writes nothing. Rows of a
-        changed partition are re-read, united with the batch and reduced to one
-        row per key (the greatest in ``order``, or any copy when ``order`` is None).
-        The merged partitions are written beside the table before they replace the
-        old ones; the next merge repeats a replacement that stopped half-way.
+            data, done = f"{base}/{merge}/data", f"{base}/{merge}/_applied"
+            if not self._exists(f"{data}/_SUCCESS") or self._exists(done):
+                continue
+            for leaf in self._leaves(data, len(partitions)):
+                target = f"{self.root}/{name}/{leaf}"
+                if self._exists(target):
+                    self._move(target, f"{base}/{merge}/replaced/{leaf}")
+                self._move(f"{data}/{leaf}", target)
+            self._touch(done)
+
+    def finish_merges(self) -> None:
+        """Complete partition replacements that stopped half-way, so that readers see no gap."""
+        for name in self._children(f"{self.root}/_merges"):
+            self._apply_merges(name, PARTITIONED[name])
+
+    def merge_partitioned(self, name: str, schema: T.StructType, new: DataFrame,
+                          key: Sequence[str], order: Sequence[str]) -> bool:
+        """Merge new and changed rows into their partitions; returns whether there were any.
+
+        The partitions' rows are re-read, united with ``new`` and reduced to one row per key,
+        the greatest in ``order``, so merging the same rows again changes nothing.
         """
-        partitions = list(partitions)
-        self._apply_merges(name, schema, partitions)
-        batch = batch.select(*schema.fieldNames())
-        touched = self._in_partitions(batch, partitions)
-        if touched is None:
+        partitions = PARTITIONED[name]
+        self._apply_merges(name, partitions)
+        changed = self._touched(new, partitions)
+        if not changed:
             return False
         columns = schema.fieldNames()
-        new = batch.subtract(self.read_partitioned(name, schema).where(touched).select(*columns))
-        changed = self._in_partitions(new, partitions)
-        if changed is None:
-            return False
-        both = self.read_partitioned(name, schema).where(changed).unionByName(new)
-        merged = (last_per_key(both, list(key), list(order)) if order
-                  else both.dropDuplicates(list(key)))
-        # Range partitioning keeps each output file to a few date partitions and
-        # splits a date with a third of all rows across many tasks.
+        both = self._read_in(name, schema, changed).select(*columns).unionByName(new.select(*columns))
+        merged = last_per_key(both, list(key), list(order)).select(*columns)
         base = f"{self.root}/_merges/{name}"
-        (merged.select(*schema.fieldNames()).repartitionByRange(*partitions, *key)
-         .write.parquet(f"{base}/m{self._next(base, 'm'):06d}/data"))
-        self._apply_merges(name, schema, partitions)
+        self._write_partitions(merged, f"{base}/m{self._next(base, 'm'):06d}/data", partitions)
+        self._apply_merges(name, partitions)
         return True
 
+    def add_partitioned(self, name: str, schema: T.StructType, batch: DataFrame,
+                        key: Sequence[str]) -> None:
+        """Append the rows whose key isn't stored; rows of one key are copies.
+
+        No partition is rewritten. An append that stopped half-way is completed by a repeat.
+        """
+        partitions = PARTITIONED[name]
+        touched = self._touched(batch, partitions)
+        if touched:
+            stored = self._read_in(name, schema, touched).select(*key)
+            new = batch.select(*schema.fieldNames()).dropDuplicates(list(key)).join(
+                stored, list(key), "left_anti")
+            self._write_partitions(new.select(*schema.fieldNames()), f"{self.root}/{name}", partitions)
+
+    @staticmethod
+    def _write_partitions(rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
+        """Few files per partition, but several tasks for one that holds much of the rows."""
+        (rows.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions)
+         .parquet(path))
+
     def read_facts(self) -> DataFrame:
         """Stored facts, with their partition column and landing order."""
         return self.read_partitioned(FACTS, FACT_STORED)
 
-    def read_touched(self, name: str, schema: T.StructType, batch: DataFrame,
-                     partitions: Sequence[str]) -> DataFrame:
+    def read_touched(self, name: str, schema: T.StructType, batch: DataFrame) -> DataFrame:
         """Stored rows of the partitions that ``batch`` touches."""
-        touched = self._in_partitions(batch, partitions)
-        return self.read_partitioned(name, schema).where(F.lit(False) if touched is None else touched)
+        return self._read_in(name, schema, self._touched(batch, PARTITIONED[name]))
 
     def read_touched_facts(self, batch: DataFrame) -> DataFrame:
-        return self.read_touched(FACTS, FACT_STORED, batch, FACT_PARTITIONS)
+        return self.read_touched(FACTS, FACT_STORED, batch)
 
-    def merge_facts(self, batch: DataFrame) -> bool:
-        return self.merge_partitioned(FACTS, FACT_STORED, batch, FACT_PARTITIONS, FACT_KEY_SK,
-                                      FACT_ORDER)
+    def merge_facts(self, new: DataFrame) -> bool:
+        return self.merge_partitioned(FACTS, FACT_STORED, new, FACT_KEY_SK, FACT_ORDER)
 
-    def quarantine_readings(self, rejects: DataFrame) -> bool:
-        """Add rejected readings not yet held; a replay rewrites no partition."""
-        return self.merge_partitioned("quarantine_readings", READING_QUARANTINE,
-                                      rejects.withColumn("landed_date", F.to_date("fetched_at")),
-                                      ["landed_date"], QUARANTINE_KEY, None)
+    def quarantine_readings(self, rejects: DataFrame) -> None:
+        """Add rejected readings not yet held."""
+        self.add_partitioned("quarantine_readings", READING_QUARANTINE,
+                             rejects.withColumn("landed_date", F.to_date("fetched_at")), QUARANTINE_KEY)
+
+    def merge_load(self, rejects: DataFrame, new: DataFrame) -> None:
+        """Store a load's rejects and its new facts, two tables that don't wait for each other."""
+        with ThreadPoolExecutor(2) as pool:
+            for step in [pool.submit(self.quarantine_readings, rejects), pool.submit(self.merge_facts, new)]:
+                step.result()
 
     def read_quarantine(self) -> DataFrame:
         return self.read_partitioned("quarantine_readings", READING_QUARANTINE)
@@ -224,6 +263,17 @@ class Warehouse:
     def run_path(self, run: str, part: str = "") -> str:
         return f"{self.root}/_runs/{run}" + (f"/{part}" if part else "")
 
+    def has_part(self, run: str, part: str) -> bool:
+        return self._exists(f"{self.run_path(run, part)}/_SUCCESS")
+
+    def read_part(self, run: str, part: str) -> DataFrame:
+        return self.spark.read.parquet(self.run_path(run, part))
+
+    def store_part(self, run: str, part: str, rows: DataFrame) -> DataFrame:
+        """Write a table that belongs to one run and read it back."""
+        rows.write.parquet(self.run_path(run, part))
+        return self.spark.read.schema(rows.schema).parquet(self.run_path(run, part))
+
     def mark(self, run: str, step: str) -> None:
         self._touch(self.run_path(run, f"_{step}"))
 

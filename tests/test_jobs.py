@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airshed import tasks
 from airshed.plans import jobs as J
-from airshed.schemas import FACT_PARTITIONS, FACT_STORED
+from airshed.plans import summaries as SM
+from airshed.schemas import FACT_PARTITIONS, LANDED
 from airshed.sources.landed import Landing
 from airshed.warehouse import FACTS, READING_QUARANTINE
 
@@ -117,13 +118,13 @@ def test_load_after_a_stop_equals_an_uninterrupted_one(spark, small, whole):
     assert not wh.read_facts().count()
     J.finish_unfinished(wh)
     assert want[1] and _stored(wh) == want
-    # A partition that a stopped replacement had already removed comes back.
+    # A partition that a stopped replacement had already moved away comes back.
     merge = f"{wh.root}/_merges/{FACTS}/m000001"
-    lost = wh._children(f"{wh.root}/{FACTS}")
-    wh._fs.delete(wh._Path(f"{wh.root}/{FACTS}/{next(c for c in lost if '=' in c)}"), True)
+    lost = wh._leaves(f"{wh.root}/{FACTS}", len(FACT_PARTITIONS))[0]
+    wh._move(f"{wh.root}/{FACTS}/{lost}", f"{merge}/data/{lost}")
     wh._fs.delete(wh._Path(f"{merge}/_applied"), False)
-    J.load_measurements(land.landed_before("2000-01-01T00:00:00Z"), wh)
-    wh._apply_merges(FACTS, FACT_STORED, FACT_PARTITIONS)
+    assert _stored(wh) != want
+    J.finish_unfinished(wh)
     assert _stored(wh) == want
 
 
@@ -141,3 +142,67 @@ def test_new_landings_are_seen_in_one_session(spark, scratch):
     before = land.state()
     spark.range(1).write.parquet(land.path("report_scopes"))
     assert land.state() != before
+
+
+def _series(wh, parameter=None, stations=None):
+    facts = J.facts_by_id(wh).select(*tasks.FACT_COLUMNS)
+    facts = facts if parameter is None else facts.where(F.col("parameter") == parameter)
+    return _facts(facts if stations is None else facts.where(F.col("station_id").isin(stations)))
+
+
+def test_refresh_reads_new_files_and_the_history_of_new_series(spark, small, whole, scratch):
+    land, cut = Landing(spark, small), "2024-09-01T00:00:00Z"
+    for name in set(LANDED) - {"measurement_records"}:
+        land.table(name).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    early, late = (part.measurement_records for part in (land.landed_before(cut), land.landed_from(cut)))
+    readings = f"{scratch}/measurement_records.parquet"
+    late.coalesce(1).write.parquet(readings)
+    here = Landing(spark, scratch)
+    # At first a single pollutant and some of the requests; the older landings come as a back-filled file.
+    few = here.with_tables(monitor_config=here.monitor_config.where("parameter_name = 'pm25'"),
+                           report_scopes=here.report_scopes.where("request_id % 2 = 0"))
+    wh, plain = (tasks.fresh_warehouse(spark, n) for n in ("files", "plain"))
+    for target, landing in ((wh, few), (plain, few.with_tables(measurement_records=late))):
+        J.refresh_dimensions(landing, target)
+        J.load_measurements(landing, target)
+    known = [r[0] for r in wh.read("dim_station").select("station_id").collect()]
+    early.coalesce(1).write.mode("append").parquet(readings)
+    J.load_measurements(few.with_tables(measurement_records=early), plain)
+    J.refresh_dimensions(here, wh)
+    run = J.load_measurements(here, wh).run
+    assert wh.read_part(run, "read_files").count() == 1
+    everywhere = [r[0] for r in wh.read("dim_station").select("station_id").collect()]
+    new = sorted(set(everywhere) - set(known))
+    assert new and _series(wh, "pm25", known) == _series(plain)
+    assert _series(wh, "pm25", new) == _series(whole, "pm25", new)
+    assert _series(wh, "no2") == _series(whole, "no2") != []
+    # Nothing new: no reading is read, and nothing changes.
+    before = _stored(wh)
+    again = J.load_measurements(here, wh)
+    assert again.staged.isEmpty() and _stored(wh) == before
+
+
+def test_monthly_loads_equal_one_load(spark, small, full):
+    land = Landing(spark, small)
+    wh = tasks.fresh_warehouse(spark, "quarters")
+    J.refresh_dimensions(land, wh)
+    cuts = ["2023-07-01T00:00:00Z", "2024-02-01T00:00:00Z", "2024-11-01T00:00:00Z", "2026-01-01T00:00:00Z"]
+    added = 0
+    for start, end in zip(cuts, cuts[1:]):
+        run = J.load_measurements(land.landed_from(start).landed_before(end), wh, count_late=True)
+        added += run.changes.agg(F.sum("inserted")).first()[0]
+        assert run.skipped_late >= 0
+    assert _facts(J.facts_by_id(wh).select(*tasks.FACT_COLUMNS)) == full and added == len(full)
+
+
+def test_summaries_catch_up_after_a_stop(spark, small, whole):
+    land = Landing(spark, small)
+    wh = tasks.fresh_warehouse(spark, "summaries")
+    J.refresh_dimensions(land, wh)
+    # The load stops once its facts are written, and nobody summarises its days.
+    J.load_measurements(land.landed_before(tasks.CUT_READINGS), wh, stop_after="facts")
+    J.load_measurements(land, wh)
+    assert len(SM.refresh_summaries(wh)) == 2 and not SM.refresh_summaries(wh)
+    columns = [c for c in SM.SUMMARY.fieldNames() if c != "refresh"]
+    assert _facts(SM.stored_summaries(wh).select(*columns)) == _facts(
+        SM.summarise(whole.read_facts()).select(*columns))
