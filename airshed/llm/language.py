@@ -9,13 +9,12 @@ that together cover it, each weighing by its length.
 
 from __future__ import annotations
 
-import re
 import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.tables import mapped, picked
@@ -25,13 +24,17 @@ SLOTS = 1 << 13
 #: Bytes of a piece, at most.
 PIECE = 1 << 14
 RIDGE = 1e-3
-#: Training texts and landmarks of each language, at most.
-TRAIN_PER_LANGUAGE = 600
-LANDMARKS_PER_LANGUAGE = 64
+#: Training texts and landmarks of each language, at most, and of all languages together.
+TRAIN_PER_LANGUAGE, TRAIN_ALL = 600, 12000
+LANDMARKS_PER_LANGUAGE, LANDMARKS_ALL = 64, 1024
 UNKNOWN = "und"
-#: Texts of fewer characters are too short for a low score to mean anything.
-SHORT = 20
-_LETTER = re.compile(r"[^\W\d_]")
+#: Bytes of text, and so n-grams, at which a low score says half of what it can.
+EVIDENCE = 64
+
+
+def lettered(text: str) -> bool:
+    """Whether any character is a letter; number forms such as ² and Ⅷ are none."""
+    return any(map(str.isalpha, text))
 
 
 def pieces(text: bytes) -> list[bytes]:
@@ -78,6 +81,17 @@ class LanguageModel:
         share = np.exp(6.0 * (raw - raw.max(axis=1, keepdims=True)))
         return share / share.sum(axis=1, keepdims=True)
 
+    def predicted(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
+        """Each text's likeliest language and its share; UNKNOWN and 0 without a letter."""
+        lang, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        with_letters = [i for i, t in enumerate(texts) if lettered(t)]
+        for at in range(0, len(with_letters), 256):
+            rows = with_letters[at:at + 256]
+            shares = self.scores([texts[i] for i in rows])
+            for i, best, share in zip(rows, shares.argmax(axis=1), shares.max(axis=1)):
+                lang[i], score[i] = self.languages[best], share
+        return lang, score
+
 
 def train(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE,
           landmarks: int = LANDMARKS_PER_LANGUAGE) -> LanguageModel:
@@ -90,7 +104,7 @@ def train(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE,
     rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
 
     def piece(text: bytes) -> bytes:
-        parts = [p for p in pieces(text) if _LETTER.search(p.decode(errors="ignore"))]
+        parts = [p for p in pieces(text) if lettered(p.decode(errors="ignore"))]
         return parts[zlib.crc32(text) % len(parts)]
 
     def sets(batch):
@@ -98,13 +112,14 @@ def train(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE,
         return {"lang": batch.column("lang"),
                 "grams": [np.packbits(x.astype(bool)).tobytes() for x in found]}
 
-    sample = sorted(map(tuple, mapped(picked(rows, "lang", per_language), sets,
+    sample = sorted(map(tuple, mapped(picked(rows, "lang", per_language, TRAIN_ALL), sets,
                                       "lang string, grams binary").collect()))
     languages = sorted({lang for lang, _ in sample})
     if not languages:
         return LanguageModel([UNKNOWN], np.ones((1, SLOTS), np.float32), np.zeros((1, 1), np.float32))
     x = np.unpackbits(np.array([np.frombuffer(g, np.uint8) for _, g in sample]), axis=1).astype(np.float32)
     y = np.array([[1.0 if lang == k else -1.0 for k in languages] for lang, _ in sample])
+    landmarks = min(landmarks, max(1, LANDMARKS_ALL // len(languages)))
     rng, of = np.random.default_rng(0), np.array([lang for lang, _ in sample])
     chosen = np.concatenate([rng.permutation(np.flatnonzero(of == k))[:landmarks] for k in languages])
     # Every language weighs the same, however many texts it has.
@@ -119,14 +134,7 @@ def predictor(model: LanguageModel):
     """A vectorised function of a text column: ``struct<lang_pred, score>``."""
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        texts = texts.fillna("").tolist()
-        lang, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        lettered = [i for i, t in enumerate(texts) if _LETTER.search(t)]
-        for at in range(0, len(lettered), 256):
-            rows = lettered[at:at + 256]
-            shares = model.scores([texts[i] for i in rows])
-            for i, best, share in zip(rows, shares.argmax(axis=1), shares.max(axis=1)):
-                lang[i], score[i] = model.languages[best], share
+        lang, score = model.predicted(texts.fillna("").tolist())
         return pd.DataFrame({"lang_pred": lang, "score": score})
 
     return predict
@@ -140,10 +148,21 @@ def least_score(model: LanguageModel, labelled: DataFrame, per_language: int = T
     """
     chance = 1 / len(model.languages)
     rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
-    scores = [r[0] for r in picked(rows, "lang", per_language).select(predictor(model)("text")["score"]).collect()]
+    scores = [r[0] for r in picked(rows, "lang", per_language, TRAIN_ALL).select(predictor(model)("text")["score"]).collect()]
     return chance + 0.25 * max(0.0, float(np.quantile(scores, 0.01)) - chance) if scores else chance
 
 
+def resembles(model: LanguageModel, least: float, text: str = "text") -> Column:
+    """Whether a text resembles one of the languages: it has a letter and scores high enough.
+
+    The more n-grams a text gives as evidence, the closer the score it needs is to ``least``;
+    with few, it may be as low as chance.
+    """
+    found, size, chance = predictor(model)(text), F.octet_length(text), 1 / len(model.languages)
+    needed = chance + max(0.0, least - chance) * size / (size + EVIDENCE)
+    return (found["score"] > 0) & (found["score"] >= needed - 1e-6)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` of every whole text.
 

@@ -51,19 +51,21 @@ class QualityModel:
                    draw(FILTERS, HIDDEN), np.zeros(HIDDEN, np.float32), draw(HIDDEN, 1),
                    np.zeros(1, np.float32))
 
-    def pooled(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every filter's maximum per text, the chunk that it comes from, and all bytes."""
+    def pooled(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every filter's maximum per text, all chunks' responses, all bytes, and the texts' chunks."""
         # Each text is padded to whole steps, and by enough zero bytes to end its last chunk.
         padded = [t + bytes(CHUNK - STEP + -len(t) % STEP + (STEP if not t else 0)) for t in texts]
         data = np.frombuffer(b"".join(padded) + bytes(CHUNK), np.uint8)
-        starts = np.concatenate([[0], np.cumsum([len(t) for t in padded])[:-1]]) // STEP
+        ends = np.cumsum([len(t) for t in padded]) // STEP
+        # The last chunk of a text ends with it, so that none reaches into the next text.
+        chunks = np.stack([np.append(0, ends[:-1]), ends - CHUNK // STEP + 1], axis=1)
         steps = self.embed[data[:len(data) // STEP * STEP]].reshape(-1, STEP * EMBED)
         n, width = len(steps) - CHUNK // STEP + 1, STEP * EMBED
         # A chunk's response is the sum of its steps' responses to the parts of the filter.
         response = sum((steps @ self.filters[k * width:(k + 1) * width])[k:k + n]
                        for k in range(CHUNK // STEP))
-        best = np.maximum.reduceat(response, starts, axis=0)
-        return best, response, data
+        best = np.maximum.reduceat(response, chunks.ravel(), axis=0)[::2]
+        return best, response, data, chunks
 
     def head(self, best: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         features = np.maximum(best + self.bias, 0)
@@ -76,11 +78,8 @@ class QualityModel:
 
     def gradients(self, texts: list[bytes], y: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy; only the chunks that won a maximum take part."""
-        best, response, data = self.pooled(texts)
-        starts = np.concatenate([[0], np.cumsum(
-            [(len(t) + CHUNK - STEP + -len(t) % STEP + (STEP if not t else 0)) for t in texts])]) // STEP
-        won = np.array([response[a:b].argmax(axis=0) + a
-                        for a, b in zip(starts[:-1], np.minimum(starts[1:], len(response)))])
+        best, response, data, chunks = self.pooled(texts)
+        won = np.array([response[a:b].argmax(axis=0) + a for a, b in chunks])
         features, hidden, p = self.head(best)
         dz = ((p - y) / len(y)).astype(np.float32)[:, None]
         dh = (dz @ self.out.T) * (hidden > 0)
@@ -140,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = TRAIN_PER_LABEL)
     """Learn from ``doc_id, text`` and ``doc_id, quality``; labels other than 0 and 1 teach nothing.
 
     About ``per_label`` rows of each label are read, so their ids and texts are few
-    at any size of the corpus.
+    at any size of the corpus. Without any label, all texts count as good.
     """
     chosen = picked(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "quality", per_label)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
@@ -162,7 +161,8 @@ def rater(model: QualityModel):
                 held, size = [], 0
         if held:
             out.append(model.score(held))
-        return pd.Series(np.concatenate(out).astype(float))
+        # Matrix products of other sizes differ in the last digits.
+        return pd.Series(np.round(np.concatenate(out).astype(float), 5))
 
     return rate_texts
 

@@ -6,13 +6,15 @@ vector or piece.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import (bpe, embeddings, fingerprints, language, near_duplicates, packing, quality, secrets,
-                         token_counts, warc)
+from airshed.llm import (bpe, embeddings, fingerprints, infill, language, near_duplicates, packing, phrases, quality,
+                         secrets, token_counts, toxicity, warc)
 from airshed.llm.tables import remainder
 from airshed.session import new_run_dir
 
@@ -97,3 +99,30 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [(F.size("strong") - n).alias(f"n_{name}") for n, name in zip(counts, secrets.KINDS)]
     return found.select("doc_id", *counts, F.sha2(secrets.as_text(F.col("strong")), 256).alias("base_sha256"),
                         secrets.as_text(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every document for toxicity; a fifth of the documents is held out of all training."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = remainder(F.col("doc_id"), 5) == 0
+    model = toxicity.train(docs, labels.where(~held_out), language.train(docs.where(~held_out)))
+    return toxicity.rate(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                             (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of every document to its end; digests of the new and of the restored text."""
+    @F.pandas_udf("output_sha256 string, restored_sha256 string")
+    def digests(output: pd.Series, form: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"output_sha256": [infill.digest(o) for o in output],
+                             "restored_sha256": [hashlib.sha256(infill.restored(o, f)).hexdigest()
+                                                 for o, f in zip(output, form)]})
+
+    moved = infill.fill_in_middle(_table(spark, data_dir, "documents"))
+    return moved.withColumn("digests", digests("output", "form")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "digests.*")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two and three words."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))

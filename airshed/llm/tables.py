@@ -66,14 +66,18 @@ def remainder(key: Column, n: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % n, F.lit(0))
 
 
-def picked(df: DataFrame, label: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each value of ``label``, chosen by a hash of doc_id.
+def picked(df: DataFrame, label: str, per_label: int, total: int | None = None) -> DataFrame:
+    """About ``per_label`` rows of each value of ``label``, chosen by a hash of doc_id and text.
 
+    There are at most about ``total`` rows, of which each value has the same share.
     Only labels and counts reach the driver; a label's share of rows is chosen
     where the rows are.
     """
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
+    if total is not None and counts:
+        per_label = min(per_label, total // len(counts) + 1)
     share = F.lit(0.0)
     for value, n in counts.items():
         share = F.when(F.col(label) == F.lit(value), min(1.0, per_label / n)).otherwise(share)
-    return df.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share * (1 << 20))
+    key = [c for c in ("doc_id", "text") if c in df.columns]
+    return df.where(F.pmod(F.xxhash64(*key, F.lit(7)), F.lit(1 << 20)) < share * (1 << 20))
