@@ -165,7 +165,8 @@ def frequent(docs: DataFrame, least: int = LEAST) -> DataFrame:
                          **{k: pa.array(found[k], t) for k, t in kinds.items()}})
 
     runs = texts.mapInArrow(count, "lang string, part long, words boolean, run binary, names array<string>")
-    return runs.groupBy("lang", "part", "words").applyInArrow(merge, _NODES)
+    # As many tasks as partitions, so that a task's share stays the same at any size.
+    return runs.repartition(parts, "lang", "part", "words").groupBy("lang", "part", "words").applyInArrow(merge, _NODES)
 
 
 def _score(a: str, first: str, rest: str) -> Column:
