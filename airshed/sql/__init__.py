@@ -21,7 +21,8 @@ def expand(sql: str) -> str:
     if first.startswith("-- with:"):
         fragment = _text(first.split(":", 1)[1].strip() + ".sql")
         ctes = "\n".join(line for line in fragment.splitlines() if not line.startswith("--"))
-        return f"WITH {ctes}\n{rest}"
+        # A query may go on with expressions of its own.
+        return f"WITH {ctes.rstrip()}{rest}" if rest.startswith(",") else f"WITH {ctes}\n{rest}"
     return sql
 
 

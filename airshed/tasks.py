@@ -26,6 +26,7 @@ from airshed.plans import history as H
 from airshed.plans import jobs as J
 from airshed.plans import localities as L
 from airshed.plans import measurements as M
+from airshed.plans import places as P
 from airshed.plans import reports as R
 from airshed.plans import sensors as S
 from airshed.plans import stations as ST
@@ -627,6 +628,31 @@ def daily_summary_refresh(spark, landing_dir, cut=CUT_READINGS):
         "mean_value", "min_value", "max_value", (F.col("refresh") > first).alias("refreshed"))
 
 
+def percentiles_any_range(spark, landing_dir, ranges=None):
+    """Median and 95th percentile per locality: for every month and year, or the given ranges of days."""
+    wh = built_warehouse(spark, landing_dir)
+    days = SM.calendar_ranges() if ranges is None else SM.listed_ranges(ranges)
+    return SM.percentiles(SM.store_sketches(wh), R.dimensions(wh.read("dim_station"), wh.read("dim_locality")), days)
+
+
+def station_history_asof(spark, landing_dir):
+    """Every fact with the name, provider and position that its station had at the time."""
+    wh = built_warehouse(spark, landing_dir)
+    history = wh.write("station_history", P.station_history(ST.counting(wh.read("requested_landings"))))
+    return P.as_of(_facts(wh).drop("station_name", "provider_name", "latitude", "longitude"), history).select(
+        "station_id", "parameter", "measurement_timestamp", "value", "listed_at", *P.LISTED)
+
+
+def nearby_stations(spark, landing_dir, k=5):
+    """The nearest other stations of every station, which can stand in for it."""
+    return P.nearest(station_current_state(spark, landing_dir), k, fresh_warehouse(spark, "nearby").write)
+
+
+def locality_rekey(spark, landing_dir):
+    """Localities rebuilt with one row per place; each station's old and new place."""
+    return P.rekey_localities(built_dimensions(spark, landing_dir))
+
+
 def load_reconciliation(spark, landing_dir):
     """Every landed reading per landing month and outcome, from loaded to not monitored."""
     land = landing(spark, landing_dir)
