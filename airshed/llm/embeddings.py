@@ -1,13 +1,17 @@
 """Near-duplicate vectors by lattice hashing.
 
 Unit vectors are projected to eight dimensions in several random ways and decoded
-to the E8 lattice. Vectors that share a lattice cell, or a neighbouring one that
-both probe, meet; their cosines are then computed in double precision.
+to the E8 lattice. Vectors whose cells agree in one table meet, each probing the
+neighbouring cell too; their cosines are then computed in double precision. The more
+vectors there are, the more lattice points make up a cell's key, so that each vector
+meets about as many others at any number of them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +19,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.linking import forest, per_unit, units, with_components
+from airshed.llm.shingles import mix
 from airshed.llm.tables import mapped, stored
 
 COSINE = 0.95
-TABLES = 12
-#: Size of a lattice cell for unit vectors. Vectors at a cosine of 0.95 are 0.32 apart.
-CELL = 0.45
+#: By size of a lattice cell for unit vectors: how often two vectors at a cosine of 0.95, which
+#: are 0.32 apart, share one of their two cells, and how often any two do. Measured on random vectors.
+RATES = {0.35: (0.265, 9.2e-5), 0.45: (0.435, 5.6e-4), 0.6: (0.615, 3.9e-3), 0.75: (0.725, 1.8e-2)}
+#: Share of the vectors at a cosine of 0.95 that may never meet.
+MISSED = 3e-4
+#: Other vectors that one meets by chance, at most.
+MET = 100
+
+
+@dataclass(frozen=True)
+class Grid:
+    """``tables`` keys, each of ``points`` lattice points with cells of size ``cell``."""
+    points: int
+    cell: float
+    tables: int
+
+    @classmethod
+    def of(cls, n: int) -> Grid:
+        """The grid with the fewest keys at which ``n`` vectors meet few others; all grids find as many links."""
+        choices = []
+        for cell, (near, any_two) in RATES.items():
+            for points in (1, 2, 3):
+                tables = math.ceil(math.log(MISSED) / math.log1p(-near ** points))
+                met = n * any_two ** points * tables
+                choices.append((max(met, MET), tables * 2 ** points, cls(points, cell, tables)))
+        return min(choices, key=lambda c: c[:2])[2]
 
 
 def _nearest_even(x: np.ndarray) -> np.ndarray:
@@ -41,15 +69,19 @@ def lattice_cells(x: np.ndarray) -> np.ndarray:
     return np.stack([2 * _nearest_even(x), 2 * _nearest_even(x - 0.5) + 1], axis=1).astype(np.int32)
 
 
-def cell_keys(vectors: np.ndarray, tables: int = TABLES, cell: float = CELL) -> np.ndarray:
-    """2 * ``tables`` keys per unit vector."""
-    width = vectors.shape[1]
-    keys = []
-    for t in range(tables):
-        axes = np.linalg.qr(np.random.default_rng(t).standard_normal((max(width, 8), 8)))[0][:width]
-        points = lattice_cells(vectors @ axes * np.sqrt(width / 8) / cell)
-        odd = np.random.default_rng(t + 1000).integers(1, 2**62, 8, dtype=np.int64) * 2 + 1
-        keys.append((points * odd).sum(axis=2) ^ (t * 0x5851F42D4C957F2D & 0x7FFFFFFFFFFFFFFF))
+def cell_keys(vectors: np.ndarray, grid: Grid) -> np.ndarray:
+    """The keys of each unit vector: for every table, one for each choice of its two cells at each point."""
+    width, keys = vectors.shape[1], []
+    for t in range(grid.tables):
+        table = np.full((len(vectors), 1), t, np.int64)
+        for k in range(grid.points):
+            rng = np.random.default_rng([t, k])
+            axes = np.linalg.qr(rng.standard_normal((max(width, 8), 8)))[0][:width]
+            points = lattice_cells(vectors @ axes * np.sqrt(width / 8) / grid.cell)
+            odd = rng.integers(1, 2**62, 8, dtype=np.int64) * 2 + 1
+            both = mix((points * odd).sum(axis=2).view(np.uint64))
+            table = mix(table.view(np.uint64)[:, :, None] * np.uint64(31) + both[:, None]).reshape(len(vectors), -1).view(np.int64)
+        keys.append(table)
     return np.concatenate(keys, axis=1)
 
 
@@ -62,13 +94,14 @@ def _unit(vector: list | None) -> np.ndarray | None:
     return x / top / np.linalg.norm(x / top) if np.isfinite(top) and top > 0 else None
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = COSINE, tables: int = TABLES, cell: float = CELL) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float = COSINE, grid: Grid | None = None) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every row of ``vec_id, embedding``.
 
     Vectors are linked from ``cosine`` on. A vector that is null, zero or holds null or non-finite
     components, and one whose length no other has, links with nothing. Each row is
-    a vector, repeated ids included.
+    a vector, repeated ids included. ``grid`` is chosen by the number of vectors.
     """
+    grid = grid or Grid.of(vectors.count())
     base = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     kind = base.schema["vec_id"].dataType.simpleString()
 
@@ -78,7 +111,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, tables: int = TAB
                "cells": [None] * len(units_)}
         for width in {len(u) for u in units_ if u is not None}:
             rows = [i for i, u in enumerate(units_) if u is not None and len(u) == width]
-            for i, cells in zip(rows, cell_keys(np.array([units_[i] for i in rows]), tables, cell)):
+            for i, cells in zip(rows, cell_keys(np.array([units_[i] for i in rows]), grid)):
                 out["unit"][i] = units_[i].tobytes()
                 out["node"][i] = hashlib.blake2b(out["unit"][i], digest_size=16).digest()
                 out["cells"][i] = cells + width
@@ -109,9 +142,8 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, tables: int = TAB
             p, q = a[start:start + (1 << 14)], b[start:start + (1 << 14)]
             least = np.full(len(p), np.iinfo(np.int64).max)
             for m in range(cells.shape[1]):
-                for n in (m, m ^ 1):
-                    same = cells[p, m] == cells[q, n]
-                    least[same] = np.minimum(least[same], cells[p[same], m])
+                same = cells[p, m] == cells[q, m]
+                least[same] = np.minimum(least[same], cells[p[same], m])
             other = least != rows["bucket"][0]
             near[p[other], q[other]] = False
         root, links = forest(near), near @ np.array(rows["copies"])

@@ -24,6 +24,8 @@ EMBED, FILTERS, HIDDEN = 6, 48, 16
 #: Training texts of each label, at most; passes over them; texts per update.
 TRAIN_PER_LABEL = 1500
 EPOCHS, UPDATE = 12, 64
+#: Few texts are passed over more often.
+LEAST_UPDATES = 200
 #: Of texts longer than this many bytes, about as many are trained on, in parts from all over
 #: the text. This bounds the driver's memory.
 TRAIN_BYTES = 1 << 14
@@ -114,7 +116,7 @@ def fit(texts: list[bytes], labels: list[int], seed: int = 0, epochs: int = EPOC
             text = text[start:start + int(rng.integers(8, 160))]
         return text
 
-    steps = epochs * max(1, len(y) // UPDATE)
+    steps = max(LEAST_UPDATES, epochs * len(y) // UPDATE)
     for t in range(1, steps + 1):
         rows = np.concatenate([rng.choice(g, UPDATE // 2) for g in groups])
         rate = 4e-3 * min(1.0, 2.0 * (1 - t / (steps + 1)))

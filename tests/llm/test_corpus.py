@@ -18,8 +18,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from airshed.llm import (bpe, embeddings, fingerprints, language, linking, near_duplicates, packing, quality,
-                         secrets, token_counts, warc)
+from airshed.llm import (bpe, embeddings, fingerprints, infill, language, linking, near_duplicates, packing, phrases,
+                         quality, queries, secrets, token_counts, toxicity, warc)
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -303,7 +303,11 @@ def test_quality_is_learned_from_long_texts(spark):
 @pytest.mark.parametrize("job", [
     lambda d: bpe.decode(bpe.encode(d, VOCABULARY), VOCABULARY), lambda d: token_counts.count_tokens(d, WORDS),
     lambda d: packing.pack(d, VOCABULARY), fingerprints.compare_with_next, near_duplicates.near_duplicates,
-    secrets.scan, secrets.redact, lambda d: language.identify(d, language.train(d.selectExpr("*", "text as lang")))])
+    secrets.scan, secrets.redact, lambda d: language.identify(d, language.train(d.selectExpr("*", "text as lang"))),
+    infill.fill_in_middle, lambda d: phrases.collocations(d.selectExpr("*", "text as lang")),
+    lambda d: toxicity.rate(d, toxicity.train(d, d.selectExpr("doc_id", "int(text) as toxic"),
+                                              language.train(d.selectExpr("*", "text as lang")))),
+    lambda d: quality.rate(d, quality.train(d, d.selectExpr("doc_id", "int(text) as quality")))])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -311,3 +315,141 @@ def test_empty_tables_give_empty_results(spark, job):
 def test_odd_rows_pass_through_every_operator(docs, texts):
     for job in (near_duplicates.near_duplicates, secrets.scan, fingerprints.compare_with_next, secrets.redact):
         assert job(docs).count() == len(texts)
+
+
+def test_each_text_is_rated_by_itself():
+    texts = [prose(i, 1 + i * 7 % 90).encode()[:i * 13 % 500] for i in range(60)]
+    model = quality.fit(texts, [i % 2 for i in range(60)], epochs=2)
+    alone = [model.score([t])[0] for t in texts]
+    assert np.allclose(model.score(texts), alone, atol=1e-5)
+    assert np.allclose(model.score(texts[::-1])[::-1], alone, atol=1e-5)
+    words = toxicity.word_ids(texts)
+    rude = toxicity.fit(words, [i % 2 for i in range(60)], epochs=1)
+    assert np.allclose(rude.raw_scores(words[::-1])[::-1], [rude.raw_scores([w])[0] for w in words], atol=1e-5)
+
+
+def test_number_forms_are_no_letters():
+    assert [language.lettered(t) for t in ("²", "½ ①", "Ⅷ 12", "", "Ⅷ é", "日")] == [False] * 4 + [True] * 2
+
+
+def test_many_languages_share_the_bounds(spark):
+    taught = [(i, prose(i, 8), f"l{i % 200}") for i in range(400)]
+    docs = spark.createDataFrame(taught, "doc_id long, text string, lang string")
+    model = language.train(docs, landmarks=64)
+    assert len(model.languages) == 200 and len(model.landmarks) <= language.LANDMARKS_ALL
+
+
+def test_vectors_meet_few_others_at_any_number():
+    def met(n):
+        grid = embeddings.Grid.of(n)
+        return n * n * embeddings.RATES[grid.cell][1] ** grid.points * grid.tables
+
+    assert all(met(4 * n) <= 5 * max(met(n), n * embeddings.MET) for n in (10**k for k in range(3, 9)))
+    rng = np.random.default_rng(1)
+    a, t = rng.standard_normal((2, 4000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    t -= (t * a).sum(1, keepdims=True) * a
+    b = 0.95 * a + np.sqrt(1 - 0.95**2) * t / np.linalg.norm(t, axis=1, keepdims=True)
+    for n in (1000, 50_000, 10**6):
+        grid = embeddings.Grid.of(n)
+        assert (embeddings.cell_keys(a, grid) == embeddings.cell_keys(b, grid)).any(axis=1).mean() > 0.99
+
+
+def test_toxicity_of_held_out_texts(spark):
+    # Made-up insults in two made-up languages.
+    bad = {"x": ["zonk", "zonkish"], "y": ["vrul"]}
+    own = []
+    for i in range(700):
+        lang, words = "xy"[i % 2], prose(i, 40).replace("h", "xy"[i % 2]).split()
+        if i % 5 == 0:
+            words[i % 40] = random.Random(i).choice(bad[lang]).upper() + "!"
+        own.append((i, " ".join(words), lang, int(i % 5 == 0)))
+    docs = spark.createDataFrame(own, "doc_id long, text string, lang string, toxic int")
+    taught = docs.where("doc_id < 500")
+    model = toxicity.train(docs, taught.select("doc_id", "toxic"), language.train(taught))
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "word " * 90_000), (-4, prose(1, 9000) + " zonk")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.rate(docs.where("doc_id >= 500").select("doc_id", "text").union(odd), model).collect()}
+    assert np.mean([(score[i] >= 0.5) == t for i, _, _, t in own[500:]]) > 0.97
+    assert score[-4] >= 0.5 > max(score[-1], score[-2], score[-3])
+
+
+def test_middles_move_to_the_end_and_back(spark, docs, texts):
+    own = texts + [(50, "a\n\nb\n" * 3), (51, "has <S> inside\n"), (52, "\n"), (53, "é" * 99 + "\nü\n" + "x" * 300)]
+    df = spark.createDataFrame([(i, t, "x", 1, "y") for i, t in own], COLUMNS)
+    for size in (infill.FRAME, 7):
+        found = infill.fill_in_middle(df, size=size).collect()
+        assert sorted((str(r.doc_id), infill.restored(r.output, r.form).decode()) for r in found) == sorted(
+            (str(i), t or "") for i, t in own)
+        for r in found:
+            new, lines = b"".join(infill.streamed(r.output)).decode(), 0
+            assert infill.digest(r.output) == hashlib.sha256(new.encode()).hexdigest()
+            if r.form == infill.PLAIN:
+                assert r.prefix_chars is None and (not new or "<S>" in new)
+                continue
+            text = infill.restored(r.output, r.form).decode()
+            cuts = [0, *(m.end() for m in re.finditer(r"[^\n]*\n|[^\n]+", text))]
+            assert r.n == len(cuts) - 1 and {r.prefix_chars, r.prefix_chars + r.middle_chars} <= set(cuts)
+            p, m = text[:r.prefix_chars], text[r.prefix_chars:][:r.middle_chars]
+            s = text[len(p + m):]
+            assert new == (f"<P>{p}<S>{s}<M>{m}" if r.form == infill.PSM else f"<S>{s}<P>{p}<M>{m}")
+
+
+def test_collocations_match_counting_all_phrases(spark, monkeypatch):
+    rng, own = random.Random(4), []
+    for i in range(120):
+        words = [rng.choice("a b c d E é f,  g. h".split(" ")) for _ in range(rng.randint(0, 80))]
+        own.append((i, " ".join(words) + "\t" + "New York City! " * (i % 4), rng.choice(["x", None])))
+    own += [(0, None, "x"), (1, "", "lone"), own[3], own[3]]
+    counts, total, want = defaultdict(lambda: defaultdict(int)), defaultdict(int), []
+    for _, text, lang in own:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            total[lang or "und"] += len(words)
+            for k in (1, 2, 3):
+                for j in range(len(words) - k + 1):
+                    counts[lang or "und"][tuple(words[j:j + k])] += 1
+    for lang, f in counts.items():
+        rows_, often = [], {p: a for p, a in f.items() if len(p) > 1 and a >= 10}
+        for p, a in often.items():
+            if any(len(q) == 3 and p in (q[:2], q[1:]) and 2 * b >= a for q, b in often.items()):
+                continue
+            score, k = min((10**6 * a * a // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
+            rows_.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        want += [(lang, i + 1, p.decode(), -a, l, r, total[lang], -s) for i, (s, a, p, l, r) in enumerate(sorted(rows_)[:30])]
+    df = spark.createDataFrame(own, "doc_id long, text string, lang string")
+    assert want and rows(phrases.collocations(df, top=30)) == sorted(want, key=repr)
+    # Tries that hold few words spill often, and the counts stay the same.
+    runs = list(phrases.spilled([(t or "").encode() for _, t, _ in own], 4))
+    monkeypatch.setattr(phrases, "TRIE_WORDS", 50)
+    small = list(phrases.spilled([(t or "").encode() for _, t, _ in own], 4))
+    for part in range(4):
+        for words in (True, False):
+            both = [phrases._merged(words, [(r, n) for w, p, _, r, n in found if (w, p) == (words, part)], 10)
+                    for found in (runs, small) if any((w, p) == (words, part) for w, p, *_ in found)]
+            assert not both or sorted(zip(*both[0].values()), key=repr) == sorted(zip(*both[1].values()), key=repr)
+
+
+COLUMNS_OF = {
+    queries.bpe_round_trip: "doc_id n_tokens ids_sha256 decoded_sha256",
+    queries.quality_scores: "doc_id held_out score predicted",
+    queries.predicted_languages: "doc_id held_out lang_pred score",
+    queries.secret_spans: "doc_id n_assign n_access n_hex base_sha256 spans",
+    queries.token_totals: "doc_id n_bytes n_tokens over_limit",
+    queries.toxicity_scores: "doc_id held_out score predicted",
+    queries.infilled_documents: "doc_id n form prefix_chars middle_chars output_sha256 restored_sha256",
+}
+
+
+@pytest.mark.parametrize("query", COLUMNS_OF, ids=lambda q: q.__name__)
+def test_queries_return_each_document_once(spark, small, query):
+    found = query(spark, small)
+    assert found.columns == COLUMNS_OF[query].split()
+    ids = [r[0] for r in found.select("doc_id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id").collect())
+
+
+def test_pipeline_packs_what_its_stages_keep(spark, small):
+    packed = corpus_pipeline.run(spark, small).groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).collect()
+    ids = {r[0] for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id").collect()}
+    assert {r[0] for r in packed} < ids and len(packed) > len(ids) / 3
+    assert all(r[1] == r[2] for r in packed)
