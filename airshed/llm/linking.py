@@ -24,9 +24,10 @@ BLOCK = 512
 SALTS = 64
 
 
-def units(members: DataFrame, block: int = BLOCK, merge_equal: bool = False) -> DataFrame:
+def units(members: DataFrame, block: int = BLOCK, merge_equal: bool = False, most: int | None = None) -> DataFrame:
     """Deal ``node, bucket`` out as ``node, bucket, i, j, own``; ``own`` is the node's block.
 
+    With ``most``, members also have a ``size``, and a block's sizes add up to about ``most`` at most.
     Buckets of one item are dropped. With ``merge_equal``, buckets that hold the same items
     are worked on once.
     """
@@ -34,10 +35,11 @@ def units(members: DataFrame, block: int = BLOCK, merge_equal: bool = False) ->
     code = F.xxhash64("node")
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("n"), F.sum(F.shiftright(code, 24)).alias("sum"), F.min(code).alias("least"),
-        F.max(F.xxhash64("node", F.lit(1))).alias("most")).where("n > 1")
+        F.max(F.xxhash64("node", F.lit(1))).alias("most"),
+        (F.sum("size") / most if most else F.lit(0)).alias("filled")).where("n > 1")
     if merge_equal:
-        sizes = sizes.groupBy("n", "sum", "least", "most").agg(F.min("bucket").alias("bucket"))
-    sizes = stored(sizes.select("bucket", F.ceil(F.col("n") / block).cast("int").alias("blocks")), "buckets")
+        sizes = sizes.groupBy("n", "sum", "least", "most").agg(F.min("bucket").alias("bucket"), F.max("filled").alias("filled"))
+    sizes = stored(sizes.select("bucket", F.ceil(F.greatest(F.col("n") / block, "filled")).cast("int").alias("blocks")), "buckets")
     own = F.pmod(F.xxhash64("node", F.lit(2)), F.col("blocks")).cast("int")
     return (members.join(sizes, "bucket").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -19,8 +19,8 @@ from airshed.llm.tables import mapped, stored, text_or_empty
 
 #: Linked from this many hundredths of the union on.
 SIMILARITY = 75
-#: Shingles that one matrix product covers.
-COLUMNS = 4096
+#: Shingles that one matrix product covers, and those of the texts in one block, about 6 MB.
+COLUMNS, BLOCK_SHINGLES = 4096, 1 << 20
 
 
 def shared_counts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -98,9 +98,11 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """
     rows = stored(sketched(docs), "sketches")
     wordless = F.col("n_shingles") == 0
-    classes = stored(rows.where(~wordless).groupBy("node").agg(F.min(F.struct("row", "bands")).alias("first"))
+    classes = stored(rows.where(~wordless).groupBy("node").agg(
+        F.min(F.struct("row", "bands", F.col("n_shingles").alias("size"))).alias("first"))
                      .select("node", "first.*"), "classes")
-    work = units(classes.select("node", F.explode("bands").alias("bucket")), merge_equal=True)
+    work = units(classes.select("node", "size", F.explode("bands").alias("bucket")), merge_equal=True,
+                 most=BLOCK_SHINGLES)
     # Each set that has work is read again once, from the row that stands for it.
     named = stored(work.join(classes.select("node", "row"), "node"), "units")
     texts = _with_key(docs).select("row", "text").join(named, "row").select("bucket", "i", "j", "node", "text")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,20 +113,30 @@ def scan(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
             F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(_PARTS)))).alias("spans")))
 
 
+def _without(text: str, spans: list[tuple[int, int]], mark: str) -> str:
+    """A text with ``mark`` for each run of overlapping spans, which come by start."""
+    out, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            out += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
 def redact(docs: DataFrame, mark: str = "[REDACTED]", scope: int = SCOPE) -> DataFrame:
     """The documents with every reported span of ``text`` replaced by ``mark``; other columns stay."""
     spans = stored(scan(docs, scope).where(F.size("spans") > 0).select("text_key", "spans")
                    .dropDuplicates(["text_key"]), "spans")
-    keyed = docs.withColumn("__key", F.sha2(F.coalesce("text", F.lit("")), 256))
-    pieces = F.aggregate(
-        F.col("__spans"), F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda s, p: F.struct(
-            F.when(p["end"] <= s["at"], s["out"])
-            .when(p["start"] < s["at"], s["out"])
-            .otherwise(F.concat(s["out"], F.substring("text", s["at"] + 1, p["start"] - s["at"]), F.lit(mark))).alias("out"),
-            F.greatest(s["at"], p["end"]).alias("at")),
-        lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
-    found = spans.select(F.col("text_key").alias("__key"), F.col("spans").alias("__spans"))
-    out = keyed.join(found, "__key", "left").withColumn(
-        "text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(pieces))
-    return out.select(*docs.columns)
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else _without(t, [(p["start"], p["end"]) for p in parts], mark)
+                          for t, parts in zip(texts, found)], dtype=object)
+
+    # Kept in one column, the rows' own names can't clash with those of the spans.
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+                        F.sha2(F.coalesce(docs["text"], F.lit("")), 256).alias("text_key"))
+    rows, some = keyed.join(spans, "text_key", "left"), F.col("spans").isNotNull()
+    clean = cut(F.when(some, F.col("row")["text"]), F.coalesce("spans", F.array().cast(_PARTS)))
+    return rows.select("row", F.when(some, clean).otherwise(F.col("row")["text"]).alias("clean")).select(
+        *[F.col("clean").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
