@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from airshed.functions.times import instant_lit
 from airshed.plans import countries as C
 from airshed.plans import jobs as J
+from airshed.plans import measurements as M
+from airshed.plans import stations as ST
 from airshed.plans import watermarks as W
 from airshed.schemas import (COUNTRY_RECORD, LANDED, LOCATION_RECORD, MEASUREMENT_RECORD,
                              SENSOR_ENTRY)
@@ -40,9 +42,13 @@ RESPONSES = {
 
 @dataclass
 class Fetched:
+    """What one run fetched; ``failed`` holds the requests that got no answer."""
+
     folder: str
     landing: Landing
     windows: DataFrame
+    owing: DataFrame
+    failed: DataFrame
 
 
 def land_pages(pages: DataFrame, table: str, as_of) -> DataFrame:
@@ -68,17 +74,25 @@ def _requests(of: DataFrame, request_id: str, path: str, **params: str) -> DataF
                      F.expr(path).alias("path"), (given if params else F.lit("{}")).alias("params"))
 
 
-def _complete(windows: DataFrame, pages: DataFrame) -> DataFrame:
-    """Windows of stations and pollutants for which every sensor answered.
+def _failed(pages: DataFrame) -> DataFrame:
+    return pages.where(F.col("error").isNotNull())
+
+
+def _stored_countries(wh: Warehouse, as_of) -> DataFrame:
+    """The stored countries as a catalogue, for runs in which the service gives none."""
+    return wh.read("config_country").select(
+        F.col("country_id").alias("id"), F.col("country_code").alias("code"), F.col("country_name").alias("name"),
+        instant_lit(as_of).alias("fetched_at"), F.lit(1).alias("page"), F.col("country_sk").alias("pos"))
+
+
+def _owing(windows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stations and pollutants of which a sensor did not answer.
 
     A watermark covers all sensors of its station and pollutant, so it must not pass
     readings that one of them still owes; the next run asks for all of them again.
     """
-    failed = pages.where(F.col("error").isNotNull()).select(
-        F.col("request_id").cast("long").alias("sensor_id"))
-    pair = ["station_id", "parameter_id"]
-    owing = windows.join(failed, "sensor_id", "left_semi").select(*pair).distinct()
-    return windows.join(owing, pair, "left_anti")
+    failed = _failed(pages).select(F.col("request_id").cast("long").alias("sensor_id"))
+    return windows.join(failed, "sensor_id", "left_semi").select(*M.SURROGATE_KEYS).distinct()
 
 
 def fetch(landing: Landing, wh: Warehouse, transport: Callable, as_of, parallelism: int = 8,
@@ -88,30 +102,36 @@ def fetch(landing: Landing, wh: Warehouse, transport: Callable, as_of, paralleli
     ``landing`` gives the report requests and the pollutants. Countries, localities and
     stations are refreshed on the way, as they decide which readings to ask for.
     ``parallelism`` bounds the requests under way at a time; ``retries`` go to ``fetch_pages``.
+    Stored countries stand in for a missing catalogue. Stations that no listing holds, or whose
+    sensor list is missing, wait for the next run.
     """
     J.finish_unfinished(wh)
     folder = wh.new_fetch()
 
-    def landed(table: str, requests: DataFrame) -> DataFrame:
+    def landed(table: str, requests: DataFrame, otherwise: DataFrame | None = None) -> DataFrame:
         raw = f"{folder}/raw/{table}"
         fetch_pages(requests, transport, parallelism=parallelism, **retries).write.parquet(raw)
         pages = landing.spark.read.schema(PAGES).parquet(raw)
-        land_pages(pages, table, as_of).write.parquet(f"{folder}/{table}.parquet")
+        missing = otherwise is not None and not _failed(pages).isEmpty()
+        rows = otherwise if missing else land_pages(pages, table, as_of)
+        rows.write.parquet(f"{folder}/{table}.parquet")
         return pages
 
     here = Landing(landing.spark, folder, report_scopes=landing.report_scopes,
                    monitor_config=landing.monitor_config)
-    landed("country_catalog", _requests(landing.spark.range(1), "'countries'", "'/v3/countries'"))
+    landed("country_catalog", _requests(landing.spark.range(1), "'countries'", "'/v3/countries'"),
+           otherwise=_stored_countries(wh, as_of))
     countries = (C.country_match(here.report_scopes, here.distinct("country_catalog"))
                  .where(F.col("error").isNull()).select("country_id").distinct())
     landed("location_records", _requests(countries, "country_id", "'/v3/locations'",
                                          countries_id="country_id"))
-    J.refresh_dimensions(here, wh, with_sensors=False)
-    landed("location_details", _requests(wh.read("dim_station"), "station_id",
+    dims = J.refresh_dimensions(here, wh, with_sensors=False)
+    listed = ST.counting(dims.matched).select("station_id").distinct()
+    landed("location_details", _requests(wh.read("dim_station").join(listed, "station_id"), "station_id",
                                          "format_string('/v3/locations/%d', station_id)"))
     lookup = W.watermark_lookup(J.refresh_sensors(here, wh), wh.read(J.WATERMARKS))
     windows = wh.write("fetch_windows", W.fetch_windows(lookup, as_of).select(
-        "station_id", "parameter_id", "sensor_id", "range_start", "range_end"))
+        "station_id", "parameter_id", *M.SURROGATE_KEYS, "sensor_id", "range_start", "range_end"))
     # A sensor that two stations list is asked once, for the longer of their ranges.
     ranges = windows.groupBy("sensor_id").agg(F.min("range_start").alias("range_start"),
                                               F.max("range_end").alias("range_end"))
@@ -119,11 +139,43 @@ def fetch(landing: Landing, wh: Warehouse, transport: Callable, as_of, paralleli
     pages = landed("measurement_records", _requests(
         ranges, "sensor_id", "format_string('/v3/sensors/%d/measurements', sensor_id)",
         datetime_from=iso.format("range_start"), datetime_to=iso.format("range_end")))
-    return Fetched(folder, here, _complete(windows, pages))
+    _failed(raw_pages(landing, folder)).select("landed_table", "request_id", "path", "error").write.parquet(
+        f"{folder}/failed_requests")
+    return Fetched(folder, here, windows, _owing(windows, pages),
+                   landing.spark.read.parquet(f"{folder}/failed_requests"))
+
+
+def station_failures(got: Fetched, wh: Warehouse) -> DataFrame:
+    """``station_id, failure`` of every stored station: the first thing that kept its readings away.
+
+    That is 'listing' if no answer listed it, 'sensors' if its sensor list is missing,
+    'no_sensors' if it has none to monitor, 'readings' if one of them did not answer, or null.
+    Call it before the next fetch, which replaces the stored sensors.
+    """
+    def flag(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col("station_id").cast("long"), F.lit(True).alias(name)).distinct()
+
+    silent = got.failed.where(F.col("landed_table") == "measurement_records").select(
+        F.col("request_id").cast("long").alias("sensor_id"))
+    found = wh.read("dim_station").select("station_id")
+    for rows in (flag(ST.counting(wh.read("requested_landings")), "listed"),
+                 flag(got.failed.where(F.col("landed_table") == "location_details")
+                      .withColumnRenamed("request_id", "station_id"), "unanswered"),
+                 flag(got.windows, "monitored"),
+                 flag(got.windows.join(silent, "sensor_id", "left_semi"), "silent")):
+        found = found.join(rows, "station_id", "left")
+    return found.select("station_id", F.when(F.col("listed").isNull(), "listing")
+                        .when(F.col("unanswered"), "sensors").when(F.col("monitored").isNull(), "no_sensors")
+                        .when(F.col("silent"), "readings").alias("failure"))
 
 
 def fetch_and_load(landing: Landing, wh: Warehouse, transport: Callable, as_of,
-                   parallelism: int = 8, **retries) -> J.LoadRun:
-    """One run from the service to the facts; watermarks move once the facts are written."""
+                   parallelism: int = 8, **retries) -> tuple[Fetched, J.LoadRun]:
+    """One run from the service to the facts; watermarks move once the facts are written.
+
+    What arrived is loaded. A run with failed requests is marked as incomplete, and its
+    watermarks stay where a sensor did not answer, so that the next run catches up.
+    """
     got = fetch(landing, wh, transport, as_of, parallelism, **retries)
-    return J.load_measurements(got.landing, wh, windows=got.windows)
+    return got, J.load_measurements(got.landing, wh, windows=got.windows, owing=got.owing,
+                                    incomplete=not got.failed.isEmpty())

@@ -130,6 +130,8 @@ def finish_unfinished(wh: Warehouse) -> list[str]:
 def _close(wh: Warehouse, run: str) -> None:
     """Advance the watermarks past a run's facts, and note what the run has read."""
     high_water = W.batch_high_water(wh.read_part(run, "batch"))
+    if wh.has_part(run, "owing"):
+        high_water = high_water.join(wh.read_part(run, "owing"), M.SURROGATE_KEYS, "left_anti")
     wh.write(WATERMARKS, W.advance_watermarks(wh.read(WATERMARKS), high_water))
     for part in LOADED:
         if wh.has_part(run, part):
@@ -165,7 +167,8 @@ def unread(landing: Landing, wh: Warehouse, run: str, sensors: DataFrame) -> Dat
 
 def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
                       stop_after: str | None = None, count_late: bool = False,
-                      windows: DataFrame | None = None) -> LoadRun:
+                      windows: DataFrame | None = None, owing: DataFrame | None = None,
+                      incomplete: bool = False) -> LoadRun:
     """Load the landed readings of monitored sensors of loaded stations that are new.
 
     Readings behind the stored watermark, or behind a reading landed earlier in
@@ -175,9 +178,15 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
     watermark write, as a crash would.
     ``count_late`` also counts the distinct readings skipped as late.
     With ``windows`` (see ``in_windows``) only readings inside their sensor's range load.
+    The watermarks of ``owing`` stations and pollutants stay, as some of their readings are
+    missing; ``incomplete`` marks a run whose input is known to lack something.
     """
     finish_unfinished(wh)
     run, sensors = wh.new_run(), wh.read(SENSORS, SENSOR_TABLE)
+    if owing is not None:
+        wh.store_part(run, "owing", owing)
+    if incomplete:
+        wh.mark(run, "incomplete")
     records = landing.measurement_records if windows is not None else unread(landing, wh, run, sensors)
     checked = wh.store_part(run, "readings", M.with_sensors(M.with_checks(records), sensors))
     wh.store_part(run, "rejects", M.rejected(checked, "station_id"))

@@ -200,3 +200,49 @@ def scope_filter(joined: DataFrame, scopes: DataFrame, slices: int = 32) -> Data
          .withColumn("_slice", F.pmod(F.hash("station_id", "measurement_timestamp"), F.lit(slices))))
     return f.join(req, ["_loc", "_cty", "_slice"]).select(
         "request_id", "station_id", "parameter", "measurement_timestamp", "value")
+
+
+def restated_means(readings: DataFrame, stations: DataFrame, localities: DataFrame, until=AS_OF,
+                   days: int = 7) -> DataFrame:
+    """Days on which the trailing mean that a report showed differs from today's.
+
+    ``readings`` are one pollutant's readings from ``measurements.mark_late``. A report at a
+    midnight knew what had been loaded by then. Each version of a reading counts from its
+    landing to the next version's; readings that count on the same days are added up before
+    they are spread over those days. ``shown`` is null where the report had no reading.
+    """
+    key = ["station_sk", "measurement_timestamp"]
+    versions = readings.groupBy(*key, "fetched_at").agg(
+        F.max_by("value", F.struct("sensor_pos", "page", "pos", "sensor_id")).alias("value"),
+        F.max("late").alias("late"))
+    after = Window.partitionBy(*key).orderBy("fetched_at").rowsBetween(1, Window.unboundedFollowing)
+    loaded = F.when(~F.col("late"), F.col("fetched_at"))
+    versions = versions.withColumns({"replaced": F.min(loaded).over(after),
+                                     "latest": F.max("fetched_at").over(after).isNull()})
+
+    def midnight_from(instant: str) -> Column:
+        return F.date_add(F.to_date(F.col(instant) - F.expr("INTERVAL 1 MICROSECOND")), 1)
+
+    first = midnight_from("measurement_timestamp")
+    last = F.least(F.to_date(F.col("measurement_timestamp") + F.expr(f"INTERVAL {int(days)} DAYS")),
+                   F.to_date(instant_lit(until)))
+
+    def counts(on: Column, shown: bool, start: Column, end: Column) -> Column:
+        return F.when(on, F.struct(F.lit(shown).alias("shown"), start.alias("start"), end.alias("end")))
+
+    spans = versions.select("station_sk", "value", F.inline(F.array_compact(F.array(
+        counts(F.col("latest"), False, first, last),
+        counts(~F.col("late"), True, F.greatest(first, midnight_from("fetched_at")),
+               F.least(last, F.date_sub(midnight_from("replaced"), 1)))))))
+    sums = (spans.where(F.col("start") <= F.col("end")).groupBy("station_sk", "shown", "start", "end")
+            .agg(F.sum("value").alias("total"), F.count("*").alias("n"))
+            .withColumn("day", F.explode(F.sequence("start", "end"))))
+
+    def mean(of: Column) -> Column:
+        total = F.sum(F.when(of, F.col("total"))).cast("decimal(20,4)")
+        return mean_2dp(total / F.sum(F.when(of, F.col("n"))))
+
+    named = _named(snowflake_join(sums, stations, localities))
+    return (named.groupBy("day", "locality", "country")
+            .agg(mean(F.col("shown")).alias("shown"), mean(~F.col("shown")).alias("actual"))
+            .where(~F.col("shown").eqNullSafe(F.col("actual"))))

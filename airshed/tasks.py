@@ -29,6 +29,7 @@ from airshed.plans import measurements as M
 from airshed.plans import places as P
 from airshed.plans import reports as R
 from airshed.plans import sensors as S
+from airshed.plans import series as SE
 from airshed.plans import stations as ST
 from airshed.plans import summaries as SM
 from airshed.plans import watermarks as W
@@ -668,6 +669,24 @@ def reading_gaps(spark, landing_dir, as_of=R.AS_OF, hours=2):
     return H.reading_gaps(_facts(built_warehouse(spark, landing_dir)), as_of, hours)
 
 
+def network_outages(spark, landing_dir, as_of=R.AS_OF, hours=2):
+    """Per provider, pollutant and day: the most stations that were silent at the same time."""
+    wh = built_warehouse(spark, landing_dir)
+    facts = _facts(wh)
+    gaps = fresh_warehouse(spark, "outages").write("reading_gaps", H.reading_gaps(facts, as_of, hours))
+    return SE.network_outages(gaps, facts, wh.read("dim_station"), as_of)
+
+
+def hourly_series(spark, landing_dir):
+    """Gapless hourly values per station and pollutant, measured or interpolated."""
+    return SE.hourly(_facts(built_warehouse(spark, landing_dir)))
+
+
+def level_shifts(spark, landing_dir, least=SE.LEVEL_READINGS):
+    """When each station's readings of a pollutant changed level most."""
+    return SE.level_shifts(_facts(built_warehouse(spark, landing_dir)), least)
+
+
 def quarantine_summary(spark, landing_dir):
     """Rejected readings and station records per reason and landing day."""
     land = landing(spark, landing_dir)
@@ -732,6 +751,16 @@ def pm25_mean_7d(spark, landing_dir, as_of=R.AS_OF):
     return R.pm25_mean_7d(*_report_inputs(spark, landing_dir), as_of=as_of)
 
 
+def report_restatements(spark, landing_dir, until=R.AS_OF, parameter="pm25"):
+    """Days whose seven-day mean would read differently today, as readings came late or were corrected."""
+    wh = built_warehouse(spark, landing_dir)
+    sensors = wh.read(J.SENSORS).where(F.col("parameter_name") == parameter)
+    checked = M.with_checks(landing(spark, landing_dir).measurement_records)
+    readings = fresh_warehouse(spark, "restatements").write(
+        "readings", M.candidate_facts(M.monitored_readings(checked, sensors)))
+    return R.restated_means(M.mark_late(readings), wh.read("dim_station"), wh.read("dim_locality"), until)
+
+
 def pm25_exceedance_days(spark, landing_dir, threshold=25):
     return R.exceedance_days(*_report_inputs(spark, landing_dir), threshold=threshold)
 
@@ -840,6 +869,13 @@ def stream_rejects_quarantine(spark, landing_dir, files_per_batch=None):
                                    fresh_warehouse(spark, "stream_quarantine"), files_per_batch)
 
 
+def silence_alerts(spark, landing_dir, hours=24, files_per_batch=None):
+    """Every silence of a sensor that the stream of landed readings shows."""
+    from airshed.streaming import silence
+    return silence.stream_silences(landing(spark, landing_dir), fresh_warehouse(spark, "silences"),
+                                   hours, files_per_batch)
+
+
 def stream_sensor_high_water(spark, landing_dir, files_per_batch=None):
     from airshed.streaming import loads
     return loads.stream_sensor_high_water(landing(spark, landing_dir),

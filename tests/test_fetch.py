@@ -68,9 +68,13 @@ def _air_service(broken=()):
     return transport
 
 
-def _run(land, wh, as_of, **service):
-    fetching.fetch_and_load(land, wh, _air_service(**service), as_of, parallelism=2,
-                            sleep=lambda s: None)
+def _run(land, wh, as_of, failures=None, **service):
+    """The stored facts after a run; ``failures`` gets what failed per station."""
+    got, load = fetching.fetch_and_load(land, wh, _air_service(**service), as_of, parallelism=2,
+                                        sleep=lambda s: None)
+    assert wh.marked(load.run, "incomplete") == bool(service)
+    if failures is not None:
+        failures.append([tuple(r) for r in fetching.station_failures(got, wh).collect()])
     return {r.measurement_timestamp.strftime("%dT%H"): float(r.value) for r in J.facts_by_id(wh).collect()}
 
 
@@ -84,9 +88,16 @@ def test_fetches_from_the_watermark_and_loads(spark):
     assert len(first) == 7 * 23 + 1 and min(first) == "03T00" and max(first) == "10T00"
     assert first["04T12"] == 2 and first["04T13"] == 1
     assert wh.read_quarantine().count() == 7
-    # While one of the two sensors fails, neither loads, so that the watermark passes nothing.
-    broken = ["/v3/sensors/702/measurements"]
-    assert _run(land, wh, "2025-06-20T00:00:00Z", broken=broken) == first
+    # While one of the two sensors fails, the other loads, but the watermark passes nothing.
+    broken, failures = ["/v3/sensors/702/measurements"], []
+    half = _run(land, wh, "2025-06-12T00:00:00Z", failures, broken=broken)
+    assert len(half) == 9 * 23 + 1 and half["11T12"] == 1
     # The next run starts at the watermark, however old, over more than one page.
-    last = _run(land, wh, "2025-06-21T00:00:00Z")
-    assert len(last) == 18 * 23 + 1 and last["15T12"] == 2
+    last = _run(land, wh, "2025-06-21T00:00:00Z", failures)
+    assert len(last) == 18 * 23 + 1 and last["11T12"] == last["15T12"] == 2
+    # Stored countries stand in for the catalogue; without a listing or sensor list, a station waits.
+    assert _run(land, wh, "2025-06-22T00:00:00Z", failures, broken=["/v3/locations"]) == last
+    assert _run(land, wh, "2025-06-22T00:00:00Z", failures, broken=["/v3/locations/70"]) == last
+    more = _run(land, wh, "2025-06-22T00:00:00Z", failures, broken=["/v3/countries"])
+    assert len(more) == 19 * 23 + 1
+    assert failures == [[(70, f)] for f in ("readings", None, "listing", "sensors", None)]

@@ -1,6 +1,8 @@
 """The reading stream, split into several files, against the batch definitions."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from airshed import tasks
 from airshed.plans import jobs as J
 from airshed.plans import measurements as M
 from airshed.plans.model import reading_step
+from airshed.schemas import LANDED
 from airshed.sources.landed import Landing
-from airshed.streaming import loads
+from airshed.streaming import loads, silence
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +44,7 @@ def test_stream_load_counts_late_readings_and_survives_restart(spark, split_land
     loads.stream_facts(land, wh, files_per_batch=1)  # restart: nothing new to load
     assert _rows(J.facts_by_id(wh), tasks.FACT_COLUMNS) == first
     rd = reading_step(land, wh.read("dim_station"), wh.read("config_parameter_to_monitor"),
-                      None, skip_late=False)
+                      skip_late=False)
     assert first == _rows(rd.batch, tasks.FACT_COLUMNS)
 
 
@@ -75,3 +78,27 @@ def test_stream_exceedance_days_match_batch_report(spark, split_landing):
     exp = R.exceedance_days(wh.read_facts(), wh.read("dim_station"), wh.read("dim_locality"))
     cols = ["locality", "country", "parameter", "unit", "exceedance_days", "day_count"]
     assert _rows(got, cols) == _rows(exp, cols)
+
+
+def test_silences_do_not_depend_on_batches_or_restarts(spark, scratch):
+    rng, start = random.Random(4), dt.datetime(2024, 3, 1)
+    # Landings made up for this test; sensor 3 never sends a good value, and 4 stops for good.
+    hours = {1: rng.sample(range(400), 25), 2: list(range(0, 400, 24)), 3: [5, 300], 4: [1, 2, 2, 26, 51]}
+    rows = [(s, start + dt.timedelta(hours=h), 1, 0, "x" if s == 3 else "1.5",
+             {"datetimeFrom": {"utc": "2024-03-01T00:00:00Z"}}) for s, of in hours.items() for h in of]
+    rng.shuffle(rows)
+    land = Landing(spark, scratch)
+    columns = ["sensor_id", "fetched_at", "page", "pos", "value", "period"]
+    for part in (rows[::2], rows[1::2], rows[:9]):
+        (spark.createDataFrame([dict(zip(columns, r)) for r in part], LANDED["measurement_records"]).coalesce(1)
+         .write.mode("append").parquet(os.path.join(scratch, "measurement_records.parquet")))
+    clock, want = max(h for of in hours.values() for h in of), []
+    for s in (1, 2, 4):
+        own = sorted(set(hours[s]))
+        for a, b in zip(own, [*own[1:], None]):
+            if (clock if b is None else b) - a > 24:
+                want.append((s, *[h if h is None else start + dt.timedelta(hours=h) for h in (a, b)]))
+    wh = tasks.fresh_warehouse(spark, "silence_test")
+    for _ in range(2):
+        got = silence.stream_silences(land, wh, files_per_batch=1)
+        assert _rows(got, ["sensor_id", "silent_since", "resumed_at"]) == want
