@@ -140,16 +140,18 @@ def predictor(model: LanguageModel):
     return predict
 
 
-def least_score(model: LanguageModel, labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> float:
+def least_score(model: LanguageModel, labelled: DataFrame) -> float:
     """The score below which a text resembles none of the languages.
 
     It lies a quarter of the way from chance to what all but a hundredth of the labelled
-    texts reach, so that clumsy texts of a language stay above it.
+    texts reach, so that clumsy texts of a language stay above it. Every labelled text counts,
+    with its score to four places, so that there are few distinct scores however many texts.
     """
     chance = 1 / len(model.languages)
-    rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
-    scores = [r[0] for r in picked(rows, "lang", per_language, TRAIN_ALL).select(predictor(model)("text")["score"]).collect()]
-    return chance + 0.25 * max(0.0, float(np.quantile(scores, 0.01)) - chance) if scores else chance
+    rows = labelled.where("lang is not null and text rlike '\\\\p{L}'")
+    scores = rows.select(F.round(predictor(model)("text")["score"], 4).alias("score"))
+    reached = scores.agg(F.percentile("score", 0.01)).first()[0]
+    return chance if reached is None else chance + 0.25 * max(0.0, reached - chance)
 
 
 def resembles(model: LanguageModel, least: float, text: str = "text") -> Column:

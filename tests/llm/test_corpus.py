@@ -453,3 +453,16 @@ def test_pipeline_packs_what_its_stages_keep(spark, small):
     ids = {r[0] for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id").collect()}
     assert {r[0] for r in packed} < ids and len(packed) > len(ids) / 3
     assert all(r[1] == r[2] for r in packed)
+
+
+def test_least_score_counts_every_labelled_text(spark):
+    class Model:
+        languages = ["xa", "xb"]
+
+        def predicted(self, texts):
+            return ["xa"] * len(texts), np.array([float(t.split()[1]) for t in texts])
+
+    docs = spark.range(2000).selectExpr("id as doc_id", "concat('x ', 0.6 + id / 10000) as text", "'xa' as lang")
+    reached = np.quantile(0.6 + np.arange(2000) / 10000, 0.01)
+    assert abs(language.least_score(Model(), docs) - (0.5 + 0.25 * (reached - 0.5))) < 1e-9
+    assert language.least_score(Model(), docs.where("false")) == 0.5
