@@ -196,9 +196,7 @@ def load_measurements(landing: Landing, wh: Warehouse, skip_late: bool = True,
     days = M.with_fact_date(kept).select(*FACT_PARTITIONS)
     late = 0 if count_late else None
     if skip_late:
-        marks = wh.store_part(run, "marks", M.run_watermarks(
-            kept, wh.read(WATERMARKS), M.SURROGATE_KEYS))
-        marked = M.with_late(kept, marks)
+        marked = M.mark_late(kept, wh.read(WATERMARKS), M.SURROGATE_KEYS)
         kept = marked.where(~F.col("late"))
         if count_late:
             late = marked.where("late").select(*M.READING_POSITION, "station_id").distinct().count()

@@ -93,36 +93,29 @@ def candidate_facts(checked: DataFrame) -> DataFrame:
                     *[c for c in SURROGATE_KEYS if c in checked.columns]))
 
 
-def run_watermarks(valid: DataFrame, stored: DataFrame | None = None,
-                   series: Sequence[str] = ("station_id", "parameter_id")) -> DataFrame:
-    """Where each run starts: per station, pollutant and landing time its ``watermark``.
-
-    That is the greatest instant among valid readings of the same station and pollutant
-    in earlier runs of this batch and, when given, the stored watermark
-    (``last_updated_at``). Runs are first reduced to one row each, so the ordered window
-    sees one row per landing of a station, never its readings.
+def mark_late(valid: DataFrame, stored: DataFrame | None = None,
+              series: Sequence[str] = ("station_id", "parameter_id")) -> DataFrame:
+    """Adds ``watermark`` and ``late``: whether an earlier run loaded a later instant.
+
+    The watermark is the greatest instant among valid readings of the same station and
+    pollutant in earlier runs of this batch and, when given, the stored watermark
+    (``last_updated_at``). Landing days are first reduced to one row each, and readings are
+    compared within their landing day, so no ordered window sees all readings of a station.
     """
-    runs = valid.groupBy(*series, "fetched_at").agg(F.max("measurement_timestamp").alias("_run_max"))
-    before = Window.partitionBy(*series).orderBy("fetched_at").rowsBetween(
-        Window.unboundedPreceding, -1)
-    runs = runs.withColumn("watermark", F.max("_run_max").over(before)).drop("_run_max")
+    day, ts = [*series, "_landed"], "measurement_timestamp"
+    valid = valid.withColumn("_landed", F.to_date("fetched_at"))
+    earlier = Window.partitionBy(*series).orderBy("_landed").rowsBetween(Window.unboundedPreceding, -1)
+    days = (valid.groupBy(*day).agg(F.max(ts).alias("_latest"))
+            .select(*day, F.max("_latest").over(earlier).alias("_before")))
     if stored is not None:
-        runs = (runs.join(stored.select(*series, F.col("last_updated_at").alias("_stored")),
-                          list(series), "left")
-                .withColumn("watermark", F.greatest("watermark", "_stored")).drop("_stored"))
-    return runs
-
-
-def with_late(valid: DataFrame, runs: DataFrame) -> DataFrame:
-    """Adds ``watermark`` and ``late``, by the watermarks of ``run_watermarks``."""
-    marked = valid.join(runs, [c for c in runs.columns if c != "watermark"], "left")
-    late = F.coalesce(F.col("measurement_timestamp") < F.col("watermark"), F.lit(False))
-    return marked.withColumn("late", late)
-
-
-def mark_late(valid: DataFrame) -> DataFrame:
-    """Adds ``watermark`` and ``late`` to the valid readings of a first load."""
-    return with_late(valid, run_watermarks(valid))
+        days = (days.join(stored.select(*series, F.col("last_updated_at").alias("_stored")), list(series), "left")
+                .withColumn("_before", F.greatest("_before", "_stored")).drop("_stored"))
+    # Readings of one run share their landing time, and none of them is behind another.
+    same_day = Window.partitionBy(*day).orderBy(F.unix_micros("fetched_at")).rangeBetween(
+        Window.unboundedPreceding, -1)
+    marked = valid.join(days, day, "left").withColumn(
+        "watermark", F.greatest("_before", F.max(ts).over(same_day))).drop("_landed", "_before")
+    return marked.withColumn("late", F.coalesce(F.col(ts) < F.col("watermark"), F.lit(False)))
 
 
 def _landing_order() -> Column:
@@ -138,10 +131,10 @@ def key_winners(kept: DataFrame, with_duplicates: bool = False) -> DataFrame:
     ``with_duplicates``, ``duplicates`` counts the other distinct readings of
     the key. Readings that tie in landing order are ordered by sensor.
     """
-    order = _landing_order()
     keys = [c for c in SURROGATE_KEYS if c in kept.columns]
-    payload = F.struct("parameter_id", "unit", "value", "sensor_id", *keys, order.alias("o"))
-    aggs = [F.max_by(payload, F.struct(order, "sensor_id")).alias("_w")]
+    # Rows that agree in the first two are copies, so what follows them never decides.
+    aggs = [F.max(F.struct(_landing_order().alias("o"), "sensor_id", "parameter_id", "unit", "value", *keys))
+            .alias("_w")]
     if with_duplicates:
         reading = F.struct("sensor_id", "fetched_at", "page", "pos")
         aggs.append((F.count_distinct(reading) - 1).alias("duplicates"))

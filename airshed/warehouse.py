@@ -179,11 +179,12 @@ class Warehouse:
             self._apply_merges(name, PARTITIONED[name])
 
     def merge_partitioned(self, name: str, schema: T.StructType, new: DataFrame,
-                          key: Sequence[str], order: Sequence[str]) -> bool:
+                          key: Sequence[str], order: Sequence[str], unique: bool = False) -> bool:
         """Merge new and changed rows into their partitions; returns whether there were any.
 
         The partitions' rows are re-read, united with ``new`` and reduced to one row per key,
-        the greatest in ``order``, so merging the same rows again changes nothing.
+        the greatest in ``order``, so merging the same rows again changes nothing. Where
+        ``new`` has ``unique`` keys and no partition is stored yet, its rows are written as they are.
         """
         partitions = PARTITIONED[name]
         self._apply_merges(name, partitions)
@@ -191,8 +192,10 @@ class Warehouse:
         if not changed:
             return False
         columns = schema.fieldNames()
-        both = self._read_in(name, schema, changed).select(*columns).unionByName(new.select(*columns))
-        merged = last_per_key(both, list(key), list(order)).select(*columns)
+        merged = new.select(*columns)
+        if not unique or any(self._exists(f"{self.root}/{name}/{leaf}") for leaf in changed):
+            both = self._read_in(name, schema, changed).select(*columns).unionByName(merged)
+            merged = last_per_key(both, list(key), list(order)).select(*columns)
         base = f"{self.root}/_merges/{name}"
         self._write_partitions(merged, f"{base}/m{self._next(base, 'm'):06d}/data", partitions)
         self._apply_merges(name, partitions)
@@ -230,7 +233,8 @@ class Warehouse:
         return self.read_touched(FACTS, FACT_STORED, batch)
 
     def merge_facts(self, new: DataFrame) -> bool:
-        return self.merge_partitioned(FACTS, FACT_STORED, new, FACT_KEY_SK, FACT_ORDER)
+        """Merge facts, of which ``new`` has one for each key."""
+        return self.merge_partitioned(FACTS, FACT_STORED, new, FACT_KEY_SK, FACT_ORDER, unique=True)
 
     def quarantine_readings(self, rejects: DataFrame) -> None:
         """Add rejected readings not yet held."""

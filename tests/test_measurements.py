@@ -102,3 +102,22 @@ def test_rejects_and_accepts_partition_the_input(spark):
     assert reasons == {1: "missing_value", 2: "bad_value", 3: "out_of_range", 4: "bad_time",
                        5: "bad_time"}
     assert M.measurement_flatten(df).count() + len(reasons) == len(rows)
+
+
+def test_first_facts_are_stored_without_a_merge(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+    from airshed import warehouse
+    from airshed.schemas import FACT_STORED
+    wh = warehouse.Warehouse(spark, scratch + "/warehouse")
+    given = {"timestamp": "2025-01-02 00:00:00", "date": "2025-01-02"}
+
+    def fact(**changed):
+        return spark.range(1).select(*[
+            F.lit(changed.get(f.name, given.get(f.dataType.simpleString(), "1"))).cast(f.dataType).alias(f.name)
+            for f in FACT_STORED])
+
+    with monkeypatch.context() as first:
+        first.setattr(warehouse, "last_per_key", None)
+        assert wh.merge_facts(fact())
+    assert wh.merge_facts(fact(value="2", landed_at="2025-01-03 00:00:00"))
+    assert [float(r.value) for r in wh.read_facts().collect()] == [2.0]
