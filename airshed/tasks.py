@@ -690,8 +690,9 @@ def level_shifts(spark, landing_dir, least=SE.LEVEL_READINGS):
 def quarantine_summary(spark, landing_dir):
     """Rejected readings and station records per reason and landing day."""
     land = landing(spark, landing_dir)
-    readings = M.with_checks(land.distinct("measurement_records")).select(
-        "fetched_at", F.array_compact(F.array("reason")).alias("reasons"))
+    # Copies have the same reason, so they are dropped once only the reason is left of each reading.
+    checked = M.with_checks(land.measurement_records).select(*M.READING_POSITION, "reason").distinct()
+    readings = checked.select("fetched_at", F.array_compact(F.array("reason")).alias("reasons"))
     stations = ST.station_flatten(land.distinct("location_records")).withColumn(
         "reasons", broken_rules(ST.station_rules()))
     return H.reasons_per_day("readings", readings).unionByName(

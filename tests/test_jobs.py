@@ -206,3 +206,8 @@ def test_summaries_catch_up_after_a_stop(spark, small, whole):
     columns = [c for c in SM.SUMMARY.fieldNames() if c != "refresh"]
     assert _facts(SM.stored_summaries(wh).select(*columns)) == _facts(
         SM.summarise(whole.read_facts()).select(*columns))
+
+
+def test_quarantine_summary_drops_copies_by_place_and_reason_only(spark, small):
+    plan = tasks.quarantine_summary(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(period" not in plan
