@@ -2,9 +2,9 @@
 
 A text is the set of its byte n-grams of 1 to 4 bytes, hashed to SLOTS. The kernel of
 two texts is the cosine of their sets. One-versus-rest kernel ridge regression
-over Nystroem landmarks learns the languages; scoring is a batch of matrix
-products. The n-grams of a long text would fill all slots, so it is scored in pieces
-that together cover it, each weighing by its length.
+over Nystroem landmarks learns the languages from every labelled text; scoring is a batch of
+matrix products. The n-grams of a long text would fill all slots, so it is learned and scored in
+pieces that together cover it, each weighing by its length.
 """
 
 from __future__ import annotations
@@ -17,15 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.tables import mapped, picked
+from airshed.llm.tables import by_size, label_counts, mapped, picked, summed
 
 GRAMS = 4
 SLOTS = 1 << 13
 #: Bytes of a piece, at most.
 PIECE = 1 << 14
 RIDGE = 1e-3
-#: Training texts and landmarks of each language, at most, and of all languages together.
-TRAIN_PER_LANGUAGE, TRAIN_ALL = 600, 12000
+#: Landmarks, to which all texts are compared, of each language and of all together, at most.
 LANDMARKS_PER_LANGUAGE, LANDMARKS_ALL = 64, 1024
 UNKNOWN = "und"
 #: Bytes of text, and so n-grams, at which a low score says half of what it can.
@@ -62,6 +61,18 @@ def _kernel(sets: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     return (sets @ landmarks.T) / size
 
 
+def likenesses(texts: list[str], landmarks: np.ndarray) -> np.ndarray:
+    """Each whole text's kernel with every landmark, the mean over its pieces."""
+    parts = [(i, p) for i, t in enumerate(texts) for p in pieces(t.lower().encode())]
+    of, size = np.array([i for i, _ in parts]), np.array([len(p) for _, p in parts], np.float32)
+    size /= np.maximum(np.bincount(of, size), 1)[of]
+    out = np.zeros((len(texts), len(landmarks)), np.float32)
+    for at in range(0, len(parts), 256):
+        rows = slice(at, at + 256)
+        np.add.at(out, of[rows], _kernel(gram_sets([p for _, p in parts[rows]]), landmarks) * size[rows, None])
+    return out
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -70,14 +81,7 @@ class LanguageModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """A probability-like share per text and language."""
-        parts = [(i, p) for i, t in enumerate(texts) for p in pieces(t.lower().encode())]
-        of, size = np.array([i for i, _ in parts]), np.array([len(p) for _, p in parts], np.float32)
-        size /= np.bincount(of, size)[of]
-        raw = np.zeros((len(texts), len(self.languages)), np.float32)
-        for at in range(0, len(parts), 256):
-            rows = slice(at, at + 256)
-            found = _kernel(gram_sets([p for _, p in parts[rows]]), self.landmarks) @ self.weights
-            np.add.at(raw, of[rows], found * size[rows, None])
+        raw = likenesses(texts, self.landmarks) @ self.weights
         share = np.exp(6.0 * (raw - raw.max(axis=1, keepdims=True)))
         return share / share.sum(axis=1, keepdims=True)
 
@@ -93,16 +97,8 @@ class LanguageModel:
         return lang, score
 
 
-def train(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE,
-          landmarks: int = LANDMARKS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``doc_id, text, lang``; rows without text, letters or language teach nothing.
-
-    Fits on at most about ``per_language`` texts of each language, of a long one on a
-    piece from anywhere in it. Only their packed n-gram sets, a kilobyte each, reach
-    the driver.
-    """
-    rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
-
+def _landmarks(rows: DataFrame, counts: dict[str, int], most: int) -> np.ndarray:
+    """N-gram sets of up to ``most`` texts of each language, of a long one from a piece anywhere in it."""
     def piece(text: bytes) -> bytes:
         parts = [p for p in pieces(text) if lettered(p.decode(errors="ignore"))]
         return parts[zlib.crc32(text) % len(parts)]
@@ -112,22 +108,40 @@ def train(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE,
         return {"lang": batch.column("lang"),
                 "grams": [np.packbits(x.astype(bool)).tobytes() for x in found]}
 
-    sample = sorted(map(tuple, mapped(picked(rows, "lang", per_language, TRAIN_ALL), sets,
-                                      "lang string, grams binary").collect()))
-    languages = sorted({lang for lang, _ in sample})
+    found = sorted(map(tuple, mapped(picked(rows, "lang", most + 16, counts), sets, "lang string, grams binary").collect()))
+    rng, of = np.random.default_rng(0), np.array([lang for lang, _ in found])
+    chosen = np.concatenate([rng.permutation(np.flatnonzero(of == k))[:most] for k in sorted(counts)])
+    return np.unpackbits(np.array([np.frombuffer(found[i][1], np.uint8) for i in chosen]), axis=1).astype(np.float32)
+
+
+def train(labelled: DataFrame, landmarks: int = LANDMARKS_PER_LANGUAGE) -> LanguageModel:
+    """Learn from ``doc_id, text, lang``; rows without text, letters or language teach nothing.
+
+    All others count, each language weighing the same however many texts it has. The texts are
+    compared to the landmarks where they lie, and only sums over them reach the driver.
+    """
+    rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
+    counts = label_counts(rows, "lang")
+    languages = sorted(counts)
     if not languages:
         return LanguageModel([UNKNOWN], np.ones((1, SLOTS), np.float32), np.zeros((1, 1), np.float32))
-    x = np.unpackbits(np.array([np.frombuffer(g, np.uint8) for _, g in sample]), axis=1).astype(np.float32)
-    y = np.array([[1.0 if lang == k else -1.0 for k in languages] for lang, _ in sample])
-    landmarks = min(landmarks, max(1, LANDMARKS_ALL // len(languages)))
-    rng, of = np.random.default_rng(0), np.array([lang for lang, _ in sample])
-    chosen = np.concatenate([rng.permutation(np.flatnonzero(of == k))[:landmarks] for k in languages])
-    # Every language weighs the same, however many texts it has.
-    weight = np.array([1.0 / (of == lang).sum() for lang in of])[:, None] * len(sample) / len(languages)
-    k_nm, k_mm = _kernel(x, x[chosen]).astype(float), _kernel(x[chosen], x[chosen]).astype(float)
-    solved = np.linalg.lstsq(k_nm.T @ (weight * k_nm) + RIDGE * len(sample) * k_mm,
-                             k_nm.T @ (weight * y), rcond=None)[0]
-    return LanguageModel(languages, x[chosen], solved.astype(np.float32))
+    marks = _landmarks(rows, counts, min(landmarks, max(1, LANDMARKS_ALL // len(languages))))
+    share = {k: 1 / n / len(languages) for k, n in counts.items()}
+
+    def products(batches):
+        """Of the likenesses with each other, and with the languages as 1 and -1."""
+        out = np.zeros((len(marks), len(marks) + len(languages)))
+        for batch in by_size(batches):
+            langs, texts = batch.column("lang").to_pylist(), batch.column("text").to_pylist()
+            near, weight = likenesses(texts, marks).astype(float), np.array([share[k] for k in langs])
+            y = np.where(np.array(langs)[:, None] == np.array(languages), 1.0, -1.0)
+            out += (near * weight[:, None]).T @ np.concatenate([near, y], axis=1)
+        return out.ravel()
+
+    both = summed(rows.select("text", "lang"), products, len(marks) * (len(marks) + len(languages)))
+    near, toward = np.split(both.reshape(len(marks), -1), [len(marks)], axis=1)
+    solved = np.linalg.lstsq(near + RIDGE * _kernel(marks, marks), toward, rcond=None)[0]
+    return LanguageModel(languages, marks, solved.astype(np.float32))
 
 
 def predictor(model: LanguageModel):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -66,18 +67,31 @@ def remainder(key: Column, n: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % n, F.lit(0))
 
 
-def picked(df: DataFrame, label: str, per_label: int, total: int | None = None) -> DataFrame:
+def summed(df: DataFrame, own: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """Add up the ``size`` numbers that ``own`` makes of each task's rows.
+
+    Tasks add up most of them for each other, so few arrays reach the driver.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([own(batches).astype(float).tobytes()], pa.binary())], ["part"])
+
+    parts = df.mapInArrow(run, "part binary").rdd.map(lambda row: np.frombuffer(row[0]))
+    return parts.treeAggregate(np.zeros(size), np.add, np.add)
+
+
+def label_counts(df: DataFrame, label: str) -> dict:
+    """The number of rows of each value of ``label``."""
+    return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
+
+
+def picked(df: DataFrame, label: str, per_label: int, counts: dict | None = None) -> DataFrame:
     """About ``per_label`` rows of each value of ``label``, chosen by a hash of doc_id and text.
 
-    There are at most about ``total`` rows, of which each value has the same share.
     Only labels and counts reach the driver; a label's share of rows is chosen
     where the rows are.
     """
-    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    if total is not None and counts:
-        per_label = min(per_label, total // len(counts) + 1)
     share = F.lit(0.0)
-    for value, n in counts.items():
+    for value, n in (label_counts(df, label) if counts is None else counts).items():
         share = F.when(F.col(label) == F.lit(value), min(1.0, per_label / n)).otherwise(share)
     key = [c for c in ("doc_id", "text") if c in df.columns]
     return df.where(F.pmod(F.xxhash64(*key, F.lit(7)), F.lit(1 << 20)) < share * (1 << 20))

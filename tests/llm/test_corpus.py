@@ -373,6 +373,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert score[-4] >= 0.5 > max(score[-1], score[-2], score[-3])
 
 
+def test_every_labelled_text_teaches_toxicity(spark):
+    # Made-up insults, each in 8 of 10,000 toxic texts: a word needs several texts to be learned.
+    rude = [f"zonk{'abcdefghijklmnopqrstuvwxyz'[k]}" for k in range(20)]
+    own = [(i, f"{prose(i, 3)} {rude[i // 16] if i % 2 and i < 320 else ''}", i % 2) for i in range(20_000)]
+    docs = spark.createDataFrame(own, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs, language.train(docs.selectExpr("*", "'x' as lang").limit(9)))
+    assert np.mean([model.known[w[0, 0]] for w in toxicity.word_ids([t.encode() for t in rude])]) > 0.8
+
+
 def test_middles_move_to_the_end_and_back(spark, docs, texts):
     own = texts + [(50, "a\n\nb\n" * 3), (51, "has <S> inside\n"), (52, "\n"), (53, "é" * 99 + "\nü\n" + "x" * 300)]
     df = spark.createDataFrame([(i, t, "x", 1, "y") for i, t in own], COLUMNS)
