@@ -42,6 +42,8 @@ from airshed.warehouse import FACTS, Warehouse
 CUT_STATIONS = "2024-07-01T00:00:00Z"
 CUT_READINGS = "2025-01-01T00:00:00Z"
 FACT_COLUMNS = ["station_id", "parameter", "measurement_timestamp", "value", "unit"]
+#: Tasks that share the positions of one input split, which are far larger in memory than in a file.
+TASKS_PER_SPLIT = 8
 
 _BUILT: dict[tuple[str, str], Warehouse] = {}
 
@@ -85,7 +87,9 @@ def _stations_named(wh: Warehouse) -> DataFrame:
 
 def page_completeness(spark, landing_dir):
     """Per sensor response: pages numbered without gaps, full pages before a short last one."""
-    recs = landing(spark, landing_dir).distinct("measurement_records")
+    recs = landing(spark, landing_dir).measurement_records.select(*M.READING_POSITION)
+    # Responses are dealt out once, to more tasks the more is read, so that each holds few of them.
+    recs = recs.repartition(TASKS_PER_SPLIT * recs.rdd.getNumPartitions(), "sensor_id", "fetched_at").distinct()
     pages = recs.groupBy("sensor_id", "fetched_at", "page").agg(
         F.count("*").alias("n"), F.min("pos").alias("lo"), F.max("pos").alias("hi"))
     last = F.max("page")

@@ -35,6 +35,19 @@ def test_loads_in_turn_match_reference(spark, winter, name):
     assert rows and rows == _rows(want.fetchall())
 
 
+def test_page_completeness_uses_more_tasks_for_more_splits(spark, small, tmp_path):
+    Landing(spark, small).measurement_records.repartition(6).write.parquet(f"{tmp_path}/measurement_records.parquet")
+    split, whole = "spark.sql.files.maxPartitionBytes", tasks.page_completeness(spark, small)
+    before = spark.conf.get(split)
+    spark.conf.set(split, "4k")
+    try:
+        parted = tasks.page_completeness(spark, str(tmp_path))
+        assert parted.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+        assert _rows(parted.collect()) == _rows(whole.collect())
+    finally:
+        spark.conf.set(split, before)
+
+
 def test_every_reason_to_reject_a_request(spark):
     # Requests and countries made up for this test.
     match = spark.createDataFrame([
