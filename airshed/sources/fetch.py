@@ -57,7 +57,8 @@ def fetch_request(transport: Callable, path: str, params: dict, page_size: int =
         for attempt in range(attempts):
             try:
                 status, body = transport(path, {**params, "page": page, "limit": page_size})
-                if status == 200 and _count(body) >= 0:
+                results = _count(body) if status == 200 else -1
+                if results >= 0:
                     break
                 last = RuntimeError(f"status {status}")
             except Exception as exc:  # any transport failure is retried
@@ -67,7 +68,7 @@ def fetch_request(transport: Callable, path: str, params: dict, page_size: int =
         else:
             raise RuntimeError(f"page {page} of {path} failed: {last}")
         out.append((page, status, body))
-        if _count(body) != page_size:
+        if results != page_size:
             return out
         page += 1
 

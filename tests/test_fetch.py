@@ -31,6 +31,14 @@ def test_requests_per_row_count():
         assert sum(len(json.loads(b)["results"]) for _, _, b in pages) == rows
 
 
+def test_each_page_is_parsed_once(monkeypatch):
+    parsed, really = [], json.loads
+    monkeypatch.setattr("airshed.sources.fetch.json.loads", lambda text: parsed.append(text) or really(text))
+    transport, calls = service(450)
+    fetch_request(transport, "/x", {}, sleep=lambda s: None)
+    assert len(parsed) == len(calls) == 3
+
+
 def test_retries_then_gives_up_all_or_nothing(spark):
     waits = []
     transport, calls = service(450, fail_page=2, failures=2)
